@@ -8,32 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(col_a, col_b, corr)`` for every ordered pair of ``cols``, diagonal included.
 
     Each pair uses the rows where both values are present.  The correlation is
     NULL with fewer than two such rows or when either column is constant over
-    them.  One aggregation pass computes the co-moments of one triangle of
-    pairs (``regr_sxx``, ``regr_syy``, ``regr_sxy``, which skip incomplete rows
-    per pair); the other triangle mirrors it.
+    them.  Every row is unpivoted with ``stack`` into one ``(pair, x, y)`` row
+    per pair of one triangle, and a single group-by computes the co-moments per
+    pair (``regr_sxx``, ``regr_syy`` and ``regr_sxy`` skip incomplete rows).
+    Map-side partial aggregation leaves one row per pair and task to shuffle.
+    The other triangle mirrors the first.
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
-                 F.regr_syy(y, x).alias(f"syy{k}"), F.regr_sxy(y, x).alias(f"sxy{k}")]
-    stats = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"{p}{k}") for p in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        if a == b:
-            corr = F.when(defined, F.lit(1.0))
-        else:
-            corr = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return stats.select(F.inline(F.array(*entries)))
+    args = ", ".join(f"{k}, CAST({_quoted(a)} AS DOUBLE), CAST({_quoted(b)} AS DOUBLE)"
+                     for k, (a, b) in enumerate(pairs))
+    long = df.selectExpr(f"stack({len(pairs)}, {args}) AS (pair, x, y)")
+    stats = long.groupBy("pair").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                                     F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    first = F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1)
+    second = F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1)
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    pearson = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    corr = F.when(defined, F.when(first == second, F.lit(1.0)).otherwise(pearson))
+    both = F.when(first == second, F.array(F.struct(first.alias("col_a"), second.alias("col_b"), corr.alias("corr")))) \
+        .otherwise(F.array(F.struct(first.alias("col_a"), second.alias("col_b"), corr.alias("corr")),
+                           F.struct(second.alias("col_a"), first.alias("col_b"), corr.alias("corr"))))
+    return stats.select(F.inline(both))

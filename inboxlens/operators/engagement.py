@@ -22,6 +22,7 @@ from pyspark.sql import Window
 from inboxlens.functions.dates import index_month, index_year, month_index
 from inboxlens.functions.metrics import BOUNCE, CLICK, HARD_BOUNCE, OPEN, ratio
 from inboxlens.operators.funnel import distinct_actions
+from inboxlens.session import checkpoint_root
 
 ENGAGEMENT_MONTHS = 4
 
@@ -85,24 +86,23 @@ def engaged_audience_size(activity: DataFrame, campaigns: DataFrame,
     People are reduced to a histogram over their latest click month, which is
     as small as the calendar.  Its suffix sums give, for any threshold month,
     how many people clicked in or after it; each campaign then reads the suffix
-    at ``send index - months + 1`` through an equi join.
+    at ``send index - months + 1`` through an equi join.  The calendar spans
+    every click month and every threshold, so each threshold finds its row.
     """
     hist = (last_click_months(activity).groupBy(F.col("last_index").alias("idx"))
             .agg(F.count(F.lit(1)).alias("people")))
-    lo = hist.select(F.min("idx")).scalar()
-    hi = hist.select(F.max("idx")).scalar()
-    calendar = (hist.agg(F.sequence(F.min("idx"), F.max("idx") + 1).alias("idx"))
+    sends = (campaign_sends(campaigns).where(F.col("send_index").isNotNull())
+             .select(F.col("campaign_id").alias("id"), (F.col("send_index") - months + 1).alias("idx")))
+    span = hist.select("idx").unionByName(sends.select("idx"))
+    calendar = (span.agg(F.sequence(F.min("idx"), F.max("idx") + 1).alias("idx"))
                 .select(F.explode("idx").alias("idx")))
-    # The calendar holds one row per month between the first and last click, so this
-    # window's single partition stays as small as the date range.
+    # One row per month of the span, so this window's single partition stays as small
+    # as the calendar.
     suffix = (calendar.join(hist, "idx", "left")
               .select("idx", F.sum(F.coalesce("people", F.lit(0)))
                       .over(Window.orderBy(F.col("idx").desc())
                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
                       .alias("engaged_people")))
-    sends = (campaign_sends(campaigns).where(F.col("send_index").isNotNull())
-             .select(F.col("campaign_id").alias("id"),
-                     F.least(F.greatest(F.col("send_index") - months + 1, lo), hi + 1).alias("idx")))
     return (sends.join(suffix, "idx", "left")
             .select("id", F.coalesce("engaged_people", F.lit(0)).cast("bigint").alias("engaged_people")))
 
@@ -229,35 +229,46 @@ def campaign_scorecard(activity: DataFrame, campaigns: DataFrame, months: int =
     return filled.select("id", *counts, gap.alias("gap"), "report_click_rate")
 
 
+def histogram_range(lo, hi) -> tuple[float, float]:
+    """Histogram bounds for observed minimum and maximum: widened by 0.5 when equal, 0 to 1 when empty."""
+    if lo is None or hi is None:
+        return 0.0, 1.0
+    if lo == hi:
+        return float(lo) - 0.5, float(hi) + 0.5
+    return float(lo), float(hi)
+
+
 def gap_histogram(gaps: DataFrame, bins: int = 10, value: str = "gap") -> DataFrame:
     """Equal-width histogram of the non-NULL values from their minimum to their maximum.
 
     Bin ``i`` covers ``[lower, upper)``; the last bin also holds the maximum.
     Equal bounds widen to value +/- 0.5 and no values give the range 0 to 1.
-    Every bin appears, with count 0 when empty.  The bounds are scalar
-    subqueries, so values are binned in place and only bin counts are shuffled.
+    Every bin appears, with count 0 when empty.  The values (one per campaign)
+    are checkpointed so the plan that produces them runs once; the bounds are
+    two numbers read back to the driver, and values are binned in place so only
+    per-bin counts are shuffled.
     """
-    values = gaps.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
-    vmin = values.select(F.min("v")).scalar()
-    vmax = values.select(F.max("v")).scalar()
-    lo = (F.when(vmin.isNull(), F.lit(0.0)).when(vmin == vmax, vmin - 0.5).otherwise(vmin))
-    hi = (F.when(vmax.isNull(), F.lit(1.0)).when(vmin == vmax, vmax + 0.5).otherwise(vmax))
-    width = (hi - lo) / F.lit(float(bins))
-
-    def edge(i):
-        return F.when(i >= bins, hi).otherwise(i.cast("double") * width + lo)
-
-    raw = F.floor((F.col("v") - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int")
-    raw = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    down = F.when(F.col("v") < edge(F.col("b0")), F.col("b0") - 1).otherwise(F.col("b0"))
-    up = F.when((F.col("v") >= edge(F.col("b1") + 1)) & (F.col("b1") != bins - 1), F.col("b1") + 1) \
-        .otherwise(F.col("b1"))
-    counted = (values.select("v", raw.alias("b0")).select("v", down.alias("b1"))
-               .select(up.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
-    frame = gaps.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (frame.join(counted, "bin", "left")
-            .select("bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+    spark = gaps.sparkSession
+    checkpoint_root(spark)
+    values = (gaps.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+              .checkpoint(eager=True))
+    bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    lo, hi = histogram_range(bounds["lo"], bounds["hi"])
+    step = (hi - lo) / bins
+    edges = [lo + i * step for i in range(bins)] + [hi]
+    edge = F.array(*[F.lit(e) for e in edges])
+    scaled = (F.col("v") - F.lit(lo)) * F.lit(bins / (hi - lo))
+    first = F.least(F.greatest(F.floor(scaled).cast("int"), F.lit(0)), F.lit(bins - 1))
+    # Floating-point rounding can put a value next to its bin; move it across the exact edge.
+    lowered = F.when(F.col("v") < F.element_at(edge, F.col("b") + 1), F.col("b") - 1).otherwise(F.col("b"))
+    raised = F.when((F.col("v") >= F.element_at(edge, F.col("b") + 2)) & (F.col("b") < bins - 1),
+                    F.col("b") + 1).otherwise(F.col("b"))
+    counts = (values.select("v", first.alias("b")).select("v", lowered.alias("b")).select(raised.alias("bin"))
+              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
+    frame = spark.createDataFrame([(i, edges[i], edges[i + 1]) for i in range(bins)],
+                                  "bin int, lower double, upper double")
+    return (frame.join(counts, "bin", "left")
+            .select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
 def gap_quantiles_approx(gaps: DataFrame, probabilities=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9),
