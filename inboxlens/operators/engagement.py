@@ -15,6 +15,8 @@ into a broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -273,13 +275,27 @@ def gap_histogram(gaps: DataFrame, bins: int = 10, value: str = "gap") -> DataFr
 
 def gap_quantiles_approx(gaps: DataFrame, probabilities=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9),
                          accuracy: int = 10000, value: str = "gap") -> DataFrame:
-    """Approximate quantiles of the non-NULL values; rank error at most N / ``accuracy``."""
+    """Approximate quantiles of the non-NULL values, aiming at the nearest rank to ``q * N``.
+
+    ``percentile_approx`` returns the value at rank ``ceil(p * N)`` up to a rank
+    error of ``N / accuracy``; asking for ``p = (round(q * N) - 0.5) / N``
+    makes that the nearest rank, which matters when N is small.  The values
+    (one per campaign) are checkpointed so their plan runs once; N is a count
+    read back to the driver.
+    """
+    spark = gaps.sparkSession
     probs = [float(p) for p in probabilities]
-    qs = F.array(*[F.lit(p) for p in probs])
-    est = gaps.where(F.col(value).isNotNull()).agg(
-        F.percentile_approx(F.col(value).cast("double"), qs, accuracy).alias("p"))
-    empty = F.array_repeat(F.lit(None).cast("double"), len(probs))
-    return (est.select(F.posexplode(F.coalesce("p", empty)).alias("i", "value"))
+    checkpoint_root(spark)
+    values = (gaps.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+              .checkpoint(eager=True))
+    n = values.count()
+    if n == 0:
+        return spark.createDataFrame([(q, None) for q in probs], "q double, value double")
+    targets = [min(n, max(1, math.floor(q * n + 0.5))) for q in probs]
+    asked = F.array(*[F.lit((t - 0.5) / n) for t in targets])
+    est = values.agg(F.percentile_approx("v", asked, accuracy).alias("p"))
+    qs = F.array(*[F.lit(q) for q in probs])
+    return (est.select(F.posexplode("p").alias("i", "value"))
             .select(F.element_at(qs, F.col("i") + 1).alias("q"), "value"))
 
 

@@ -86,6 +86,12 @@ def compare_frequency(activity: DataFrame, since) -> DataFrame:
                  F.count(active_clicks).alias("n_active")))
 
 
+def sort_monthly(df: DataFrame, entity: str = "email_id") -> DataFrame:
+    """Order a monthly table by entity, year and month ascending, NULLs last (for presentation only)."""
+    return df.orderBy(F.col(entity).asc_nulls_last(), F.col("year").asc_nulls_last(),
+                      F.col("month").asc_nulls_last())
+
+
 # DuckDB statements over the raw tables stating what the frequency reports return,
 # written in the unfused shape (clicks and campaigns per month joined by key).
 _PERSON_MONTHS = """

@@ -149,6 +149,33 @@ def list_reach_approx(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct(F.when(F.col("action") == CLICK, email), rsd).alias("clickers")))
 
 
+def report_reconciliation(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
+    """The provider's reported figures beside what the activity table shows, per known campaign.
+
+    ``openers`` and ``clickers`` are distinct people in activity;
+    ``open_gap`` is reported unique opens minus openers; ``activity_click_rate``
+    is clickers per email sent (NULL when nothing was sent) and
+    ``click_rate_gap`` the reported unique click rate minus it.  Large gaps
+    point at missing or late activity, or at a report computed differently.
+    """
+    counts = (distinct_actions(activity).where(F.col("kind").isin(OPEN, CLICK))
+              .groupBy(F.col("campaign_id").alias("id"))
+              .agg(_people(OPEN).alias("openers"), _people(CLICK).alias("clickers")))
+    known = campaigns.dropDuplicates(["id"]).select(
+        "id", "emails_sent", F.col("report_summary_unique_opens").alias("reported_unique_opens"),
+        F.col("report_summary_click_rate").alias("reported_click_rate"))
+    zero = F.lit(0).cast("bigint")
+    joined = known.join(counts, "id", "left").select(
+        "id", "emails_sent", "reported_unique_opens", F.coalesce("openers", zero).alias("openers"),
+        "reported_click_rate", F.coalesce("clickers", zero).alias("clickers"))
+    activity_rate = ratio("clickers", F.nullif(F.col("emails_sent"), F.lit(0)))
+    return joined.select(
+        "id", "emails_sent", "reported_unique_opens", "openers",
+        (F.col("reported_unique_opens") - F.col("openers")).alias("open_gap"),
+        "reported_click_rate", "clickers", activity_rate.alias("activity_click_rate"),
+        (F.col("reported_click_rate") - activity_rate).alias("click_rate_gap"))
+
+
 # DuckDB statements over the raw tables stating what the funnel reports return,
 # written in the unfused shape: one aggregate per step joined back together.
 CAMPAIGN_FUNNEL_SQL = """
@@ -232,3 +259,20 @@ FROM email_activity
 GROUP BY list_id
 HAVING count(*) FILTER (WHERE action = 'open') > 0
 """
+
+REPORT_RECONCILIATION_SQL = """
+WITH camp AS (SELECT DISTINCT id, emails_sent, report_summary_unique_opens, report_summary_click_rate
+              FROM email_campaigns),
+     a AS (SELECT campaign_id,
+                  count(DISTINCT email_id) FILTER (WHERE action = 'open') AS openers,
+                  count(DISTINCT email_id) FILTER (WHERE action = 'click') AS clickers
+           FROM email_activity GROUP BY campaign_id)
+SELECT id, emails_sent, report_summary_unique_opens AS reported_unique_opens,
+       coalesce(openers, 0) AS openers,
+       report_summary_unique_opens - coalesce(openers, 0) AS open_gap,
+       report_summary_click_rate AS reported_click_rate, coalesce(clickers, 0) AS clickers,
+       CAST(coalesce(clickers, 0) AS DOUBLE) / nullif(emails_sent, 0) AS activity_click_rate,
+       report_summary_click_rate - CAST(coalesce(clickers, 0) AS DOUBLE) / nullif(emails_sent, 0)
+         AS click_rate_gap
+FROM camp LEFT JOIN a ON a.campaign_id = camp.id
+"""

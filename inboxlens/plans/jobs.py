@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.operators import cohorts, engagement, features, frequency, funnel, lists, quality
 from inboxlens.session import fresh_work_dir
-from inboxlens.sources import read_email_tables, write_typed_tables
+from inboxlens.sources import read_email_tables, register_views, write_typed_tables
 
 FUNNEL_COHORT_SINCE = "2016-10-01 00:00:00"
 FREQUENCY_COHORT_SINCE = "2016-09-01 00:00:00"
@@ -33,6 +33,16 @@ def load_email_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_typed_tables(spark, data_dir, out_dir or fresh_work_dir(spark, "typed-tables"))
 
 
+def run_sql(spark: SparkSession, data_dir: str, text: str, params: dict | None = None) -> DataFrame:
+    """Run a SQL statement over the three typed tables, exposed as views under their own names.
+
+    Values are bound to named ``:markers`` in ``text`` through ``params``, e.g.
+    ``run_sql(spark, d, "SELECT ... WHERE timestamp > :since", {"since": ts})``.
+    """
+    register_views(_tables(spark, data_dir))
+    return spark.sql(text, args=params or None)
+
+
 def activity_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows of email_activity over its seven columns."""
     return quality.activity_duplicates(_tables(spark, data_dir).activity)
@@ -107,6 +117,12 @@ def list_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.list_funnel(_tables(spark, data_dir).activity)
 
 
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported unique opens and click rate beside activity's distinct openers and clickers."""
+    t = _tables(spark, data_dir)
+    return funnel.report_reconciliation(t.campaigns, t.activity)
+
+
 def list_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct people, openers and clickers per list."""
     return funnel.list_reach_approx(_tables(spark, data_dir).activity)

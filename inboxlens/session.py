@@ -25,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "inboxlens", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     for key, value in conf.items():
         defaults[key.replace("_", ".")] = str(value)

@@ -7,6 +7,7 @@ from inboxlens.sources.tables import (
     read_email_tables,
     read_jdbc_table,
     read_table,
+    register_views,
     table_path,
     write_typed_tables,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "read_email_tables",
     "read_jdbc_table",
     "read_table",
+    "register_views",
     "table_path",
     "write_typed_tables",
 ]

@@ -92,6 +92,13 @@ def read_email_tables(spark: SparkSession, data_dir: str) -> EmailTables:
     )
 
 
+def register_views(tables: EmailTables) -> None:
+    """Expose the typed tables as temporary views named after the tables."""
+    tables.activity.createOrReplaceTempView(ACTIVITY)
+    tables.campaigns.createOrReplaceTempView(CAMPAIGNS)
+    tables.members.createOrReplaceTempView(MEMBERS)
+
+
 def write_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Read the three tables with their declared schemas and write them as typed Parquet tables.
 

@@ -45,7 +45,16 @@ def test_quantiles_within_rank_bound(spark, tables):
     for row in engagement.gap_quantiles_approx(gaps).collect():
         ranks = [i + 1 for i, v in enumerate(values) if v == row["value"]]
         assert ranks, row
-        assert any(abs(rank - row["q"] * n) <= max(0.01 * n, 1) for rank in ranks), row
+        # The nearest rank to q * N is at most half a rank away; beyond 50 values 0.01 * N is wider.
+        assert any(abs(rank - row["q"] * n) <= max(0.01 * n, 0.5) for rank in ranks), row
+
+
+@pytest.mark.parametrize("n", [1, 4, 7, 20, 31, 103, 2500])
+def test_quantiles_pick_the_nearest_rank(spark, n):
+    values = spark.range(1, n + 1).select(F.col("id").cast("double").alias("gap"))
+    for row in engagement.gap_quantiles_approx(values).collect():
+        nearest = min(n, max(1, int(row["q"] * n + 0.5)))
+        assert row["value"] == nearest or abs(row["value"] - row["q"] * n) <= 0.01 * n, (n, row)
 
 
 def test_quantiles_of_nothing_are_null(spark):
