@@ -34,6 +34,16 @@ def month_index(ts) -> Column:
     return (F.year(_col(ts)) * 12 + F.month(_col(ts))).cast("int")
 
 
+def month_gap(later, earlier) -> Column:
+    """Signed number of calendar months from ``earlier`` to ``later``; days are ignored."""
+    return month_index(later) - month_index(earlier)
+
+
+def shift_month(ts, offset: int) -> Column:
+    """Month index ``offset`` calendar months after the month of ``ts``, across year ends."""
+    return month_index(ts) + F.lit(int(offset))
+
+
 def index_year(index) -> Column:
     """Calendar year of a month index."""
     return F.floor((_col(index) - 1) / 12).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from inboxlens.functions.dates import index_month, index_year, month_index, month_of, year_of
+from inboxlens.functions.dates import index_month, index_year, month_index, month_of, shift_month, year_of
 
 SUBSCRIBED = "subscribed"
 UNSUBSCRIBED = "unsubscribed"
@@ -29,6 +29,11 @@ def member_rates(members: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("members")))
 
 
+def sort_lists_by_rate(rates: DataFrame, metric: str = "click_rate") -> DataFrame:
+    """Order per-list rates best first; NULL rates last and ties by list id (for presentation only)."""
+    return rates.orderBy(F.col(metric).desc_nulls_last(), F.col("list_id").asc_nulls_last())
+
+
 def list_rate_ranking(members: DataFrame) -> DataFrame:
     """Lists ranked best first by mean member click rate and by mean open rate.
 
@@ -155,15 +160,15 @@ def attach_list_growth(campaigns: DataFrame, members: DataFrame, offsets=(0, 1,
     execution can broadcast.
     """
     net = net_by_month(members)
-    out = campaigns.withColumn("_send_idx", month_index("send_time"))
+    out = campaigns
     for pos, k in enumerate(offsets, start=1):
         name = f"{prefix}{pos}"
         lookup = net.select(F.col("list_id").alias("_l"), F.col("idx").alias("_i"), F.col("net").alias(name))
         out = (out.join(lookup, (out["recipients_list_id"] == lookup["_l"])
-                        & ((out["_send_idx"] + k) == lookup["_i"]), "left")
+                        & (shift_month(out["send_time"], k) == lookup["_i"]), "left")
                .drop("_l", "_i")
                .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
-    return out.drop("_send_idx")
+    return out
 
 
 def campaign_list_growth(campaigns: DataFrame, members: DataFrame) -> DataFrame:
