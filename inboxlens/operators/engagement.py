@@ -135,6 +135,33 @@ def campaign_people(activity: DataFrame, campaigns: DataFrame, months: int = ENG
                  count_step(CLICK, True).alias("engaged_clicks")))
 
 
+def response_latency(activity: DataFrame, campaigns: DataFrame, late_hours: float = 24 * 30,
+                     accuracy: int = 10000) -> DataFrame:
+    """How long after the send people first open and first click each known sent campaign.
+
+    Per (campaign, action) for opens and clicks: ``people`` with a dated action,
+    approximate median and 90th percentile of the hours from the send to each
+    person's first such action (negative when it came before the send time),
+    and ``late_people`` whose first action came more than ``late_hours`` after.
+    First actions are found per (campaign, action, person), so each campaign's
+    percentile sketch only sees one value per person.
+    """
+    sends = (known_campaigns(campaigns).where(F.col("send_time").isNotNull())
+             .select(F.col("id").alias("campaign_id"), "send_time"))
+    first = (activity.where(F.col("action").isin(OPEN, CLICK) & F.col("email_id").isNotNull()
+                            & F.col("timestamp").isNotNull())
+             .groupBy("campaign_id", "action", "email_id").agg(F.min("timestamp").alias("first_at")))
+    hours = (F.unix_micros(F.col("first_at").cast("timestamp"))
+             - F.unix_micros(F.col("send_time").cast("timestamp"))) / F.lit(3.6e9)
+    timed = first.join(sends, "campaign_id", "inner").select("campaign_id", "action", hours.alias("hours"))
+    return (timed.groupBy(F.col("campaign_id").alias("id"), "action")
+            .agg(F.count(F.lit(1)).alias("people"),
+                 F.percentile_approx("hours", F.array(F.lit(0.5), F.lit(0.9)), accuracy).alias("_p"),
+                 F.count_if(F.col("hours") > late_hours).alias("late_people"))
+            .select("id", "action", "people", F.col("_p")[0].alias("median_hours"),
+                    F.col("_p")[1].alias("p90_hours"), "late_people"))
+
+
 def known_campaign_reach(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Distinct clickers and openers per known campaign; NULL where the action never occurs."""
     pairs = (distinct_actions(activity).where(F.col("kind").isin(OPEN, CLICK))

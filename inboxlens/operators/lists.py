@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from inboxlens.schemas import MEMBERS_SCHEMA
 from inboxlens.functions.dates import index_month, index_year, month_index, month_of, shift_month, year_of
 
+MEMBER_COLUMNS = [f.name for f in MEMBERS_SCHEMA]
+
 SUBSCRIBED = "subscribed"
 UNSUBSCRIBED = "unsubscribed"
 
@@ -178,6 +181,22 @@ def campaign_list_growth(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     return attach_list_growth(sent, members).select("id", "month1", "month2", "month3")
 
 
+def member_current_state(members: DataFrame) -> DataFrame:
+    """The newest snapshot of each member of each list, with how many snapshots the table holds.
+
+    ``email_lists`` keeps older snapshots of a member beside the newer row.  The
+    newest is the row with the latest ``last_changed`` (NULL counts as oldest);
+    equal times are broken by the remaining columns in declared order, so the
+    choice is deterministic.  One aggregation keyed by (list, member) takes the
+    largest struct, so a large list spreads over as many tasks as it has members.
+    """
+    order = ["last_changed"] + [c for c in MEMBER_COLUMNS if c not in ("last_changed", "list_id", "id")]
+    newest = (members.groupBy("list_id", "id")
+              .agg(F.max(F.struct(*order)).alias("_row"), F.count(F.lit(1)).alias("snapshots")))
+    return newest.select(*[F.col(f"_row.{c}").alias(c) if c not in ("list_id", "id") else F.col(c)
+                           for c in MEMBER_COLUMNS], "snapshots")
+
+
 # DuckDB statements over the raw tables stating what the list reports return.
 LIST_MEMBER_RATES_SQL = """
 SELECT list_id, avg(stats_avg_click_rate) AS click_rate, avg(stats_avg_open_rate) AS open_rate,
@@ -285,3 +304,19 @@ LEFT JOIN net n0 ON n0.list_id = c.recipients_list_id AND n0.idx = c.idx
 LEFT JOIN net n1 ON n1.list_id = c.recipients_list_id AND n1.idx = c.idx + 1
 LEFT JOIN net n2 ON n2.list_id = c.recipients_list_id AND n2.idx = c.idx + 2
 """
+
+MEMBER_CURRENT_STATE_SQL = """
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY list_id, id) AS snapshots,
+         row_number() OVER (PARTITION BY list_id, id
+                            ORDER BY last_changed DESC NULLS LAST, email_address DESC NULLS LAST,
+                                     email_client DESC NULLS LAST, email_type DESC NULLS LAST,
+                                     language DESC NULLS LAST, location_country_code DESC NULLS LAST,
+                                     location_timezone DESC NULLS LAST, stats_avg_click_rate DESC NULLS LAST,
+                                     stats_avg_open_rate DESC NULLS LAST, status DESC NULLS LAST,
+                                     timestamp_signup DESC NULLS LAST) AS rn
+  FROM email_lists)
+SELECT email_address, email_client, email_type, id, language, last_changed, list_id, location_country_code,
+       location_timezone, stats_avg_click_rate, stats_avg_open_rate, status, timestamp_signup, snapshots
+FROM ranked WHERE rn = 1
+"""

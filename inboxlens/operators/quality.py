@@ -70,6 +70,27 @@ def unknown_campaigns(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
                  F.max("last_seen").alias("last_seen")))
 
 
+def address_variants(activity: DataFrame) -> DataFrame:
+    """People whose activity carries more than one spelling of their address.
+
+    ``spellings`` counts distinct addresses exactly as stored and
+    ``normalized_spellings`` after trimming spaces and lower-casing; a value of
+    1 there means the variants differ only in case or spaces.  ``first_spelling``
+    and ``last_spelling`` are the smallest and largest spellings.  Two
+    aggregation steps (per person and address, then per person) keep a very
+    active person from landing in one task with all of their rows.
+    """
+    per_address = (activity.where(F.col("email_id").isNotNull() & F.col("email_address").isNotNull())
+                   .groupBy("email_id", "email_address").agg(F.count(F.lit(1)).alias("rows")))
+    return (per_address.groupBy("email_id")
+            .agg(F.count(F.lit(1)).alias("spellings"),
+                 F.count_distinct(F.lower(F.trim("email_address"))).alias("normalized_spellings"),
+                 F.sum("rows").alias("rows"),
+                 F.min("email_address").alias("first_spelling"),
+                 F.max("email_address").alias("last_spelling"))
+            .where(F.col("spellings") > 1))
+
+
 # DuckDB statements over the raw tables that state what the reports above return.
 ACTIVITY_DUPLICATES_SQL = """
 SELECT action, campaign_id, email_address, email_id, list_id, "timestamp", type,
@@ -111,3 +132,13 @@ FROM email_activity
 WHERE campaign_id NOT IN (SELECT id FROM email_campaigns WHERE id IS NOT NULL)
 GROUP BY campaign_id
 """
+
+ADDRESS_VARIANTS_SQL = """
+SELECT email_id, count(DISTINCT email_address) AS spellings,
+       count(DISTINCT lower(trim(email_address))) AS normalized_spellings,
+       count(*) AS rows, min(email_address) AS first_spelling, max(email_address) AS last_spelling
+FROM email_activity
+WHERE email_id IS NOT NULL AND email_address IS NOT NULL
+GROUP BY email_id
+HAVING count(DISTINCT email_address) > 1
+"""

@@ -58,6 +58,11 @@ def member_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.member_duplicates(_tables(spark, data_dir).members)
 
 
+def address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose activity carries more than one spelling of their address."""
+    return quality.address_variants(_tables(spark, data_dir).activity)
+
+
 def unknown_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign ids with activity but no row in email_campaigns."""
     t = _tables(spark, data_dir)
@@ -191,6 +196,12 @@ def engaged_audience_size(spark: SparkSession, data_dir: str,
     return engagement.engaged_audience_size(t.activity, t.campaigns, months)
 
 
+def response_latency(spark: SparkSession, data_dir: str, late_hours: float = 24 * 30) -> DataFrame:
+    """Hours from send to each person's first open and first click, per known sent campaign."""
+    t = _tables(spark, data_dir)
+    return engagement.response_latency(t.activity, t.campaigns, late_hours)
+
+
 def known_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clickers and openers per known campaign."""
     t = _tables(spark, data_dir)
@@ -241,6 +252,11 @@ def list_member_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.member_rates(_tables(spark, data_dir).members)
 
 
+def member_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot of each member of each list."""
+    return lists.member_current_state(_tables(spark, data_dir).members)
+
+
 def list_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists ranked by mean member click and open rate."""
     return lists.list_rate_ranking(_tables(spark, data_dir).members)

@@ -86,3 +86,25 @@ def test_approximate_list_reach_within_five_percent(tables):
         for col in ("people", "openers", "clickers"):
             a = approx[key][col]
             assert (a == 0) if e[col] == 0 else abs(a - e[col]) <= 0.05 * e[col]
+
+
+def test_response_latency_against_exact_first_actions(spark, tables):
+    import pandas as pd
+
+    got = {(r["id"], r["action"]): r for r in engagement.response_latency(tables.activity, tables.campaigns).collect()}
+    act = tables.activity.where(F.col("action").isin("open", "click") & F.col("email_id").isNotNull()
+                                & F.col("timestamp").isNotNull()).toPandas()
+    camp = tables.campaigns.where(F.col("send_time").isNotNull()).select("id", "send_time").distinct().toPandas()
+    first = act.groupby(["campaign_id", "action", "email_id"])["timestamp"].min().reset_index()
+    merged = first.merge(camp, left_on="campaign_id", right_on="id")
+    merged["hours"] = (merged["timestamp"] - merged["send_time"]) / pd.Timedelta(hours=1)
+    assert len(got) == merged.groupby(["id", "action"]).ngroups
+    for (cid, action), grp in merged.groupby(["id", "action"]):
+        r = got[(cid, action)]
+        values = sorted(grp["hours"])
+        n = len(values)
+        assert r["people"] == n
+        assert r["late_people"] == sum(1 for v in values if v > 24 * 30)
+        for q, est in ((0.5, r["median_hours"]), (0.9, r["p90_hours"])):
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-6]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n), (cid, action, q)
