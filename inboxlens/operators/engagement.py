@@ -23,7 +23,7 @@ from pyspark.sql import Window
 
 from inboxlens.functions.dates import index_month, index_year, month_index
 from inboxlens.functions.metrics import BOUNCE, CLICK, HARD_BOUNCE, OPEN, ratio
-from inboxlens.operators.funnel import distinct_actions
+from inboxlens.operators.funnel import action_rows, distinct_actions
 from inboxlens.session import checkpoint_root
 
 ENGAGEMENT_MONTHS = 4
@@ -110,12 +110,15 @@ def engaged_audience_size(activity: DataFrame, campaigns: DataFrame,
 
 
 def campaign_people(activity: DataFrame, campaigns: DataFrame, months: int = ENGAGEMENT_MONTHS) -> DataFrame:
-    """Per known campaign with any funnel row: distinct people per step, overall and engaged.
+    """Per known campaign with any funnel or bounce row: distinct people per step, overall and engaged.
 
     Columns: campaign_id, has_open, has_click, opens, clicks, hard_bounces,
-    engaged_opens, engaged_clicks.  Counts are 0 where nobody qualifies.
+    bounce_rows, engaged_opens, engaged_clicks.  Counts are 0 where nobody
+    qualifies.  Bounce rows of every type ride along as row counts of the
+    distinct (campaign, step, person) aggregation, so one scan of activity
+    feeds all of them.
     """
-    pairs = distinct_actions(activity).join(campaign_sends(campaigns), "campaign_id", "inner")
+    pairs = action_rows(activity).join(campaign_sends(campaigns), "campaign_id", "inner")
     people = pairs.join(last_click_months(activity).select("email_id", "last_index"), "email_id", "left")
     engaged = F.coalesce(is_engaged(months), F.lit(False))
 
@@ -131,6 +134,7 @@ def campaign_people(activity: DataFrame, campaigns: DataFrame, months: int = ENG
                  count_step(OPEN).alias("opens"),
                  count_step(CLICK).alias("clicks"),
                  count_step(HARD_BOUNCE).alias("hard_bounces"),
+                 F.sum(F.when(F.col("kind").isin(HARD_BOUNCE, BOUNCE), F.col("rows"))).alias("bounce_rows"),
                  count_step(OPEN, True).alias("engaged_opens"),
                  count_step(CLICK, True).alias("engaged_clicks")))
 
@@ -243,11 +247,9 @@ def campaign_scorecard(activity: DataFrame, campaigns: DataFrame, months: int =
     """One row per known campaign: reach, bounces, engaged reach, gap and the reported rate."""
     known = known_campaigns(campaigns).select("id", F.col("report_summary_click_rate").alias("report_click_rate"))
     people = campaign_people(activity, campaigns, months).withColumnRenamed("campaign_id", "id")
-    bounces = (activity.where(F.col("action") == BOUNCE).groupBy(F.col("campaign_id").alias("id"))
-               .agg(F.count(F.lit(1)).alias("bounce_rows")))
     zero = F.lit(0).cast("bigint")
     counts = ["opens", "clicks", "hard_bounces", "bounce_rows", "engaged_opens", "engaged_clicks"]
-    joined = known.join(people, "id", "left").join(bounces, "id", "left")
+    joined = known.join(people, "id", "left")
     filled = joined.select("id", *[F.coalesce(F.col(c), zero).alias(c) for c in counts], "report_click_rate")
 
     def positive(c):

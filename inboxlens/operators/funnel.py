@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.functions.metrics import BOUNCE, CLICK, HARD_BOUNCE, OPEN, action_kind, ratio
+from inboxlens.functions.metrics import BOUNCE, CLICK, HARD, HARD_BOUNCE, OPEN, action_kind, ratio
 from inboxlens.operators.cohorts import active_cohort
 
 FUNNEL_STEPS = (OPEN, CLICK, HARD_BOUNCE)
@@ -29,6 +29,20 @@ def distinct_actions(activity: DataFrame, by: str = "campaign_id") -> DataFrame:
             .distinct())
 
 
+def action_rows(activity: DataFrame, by: str = "campaign_id") -> DataFrame:
+    """``(by, kind, email_id, rows)``: distinct funnel steps plus other bounces, with their row counts.
+
+    ``kind`` is 'open', 'click', 'hard_bounce' or 'bounce' (a bounce of any
+    other type); NULL people are kept as one group per step.
+    """
+    a, t = F.col("action"), F.col("type")
+    kind = (F.when(a == OPEN, F.lit(OPEN)).when(a == CLICK, F.lit(CLICK))
+            .when((a == BOUNCE) & (t == HARD), F.lit(HARD_BOUNCE)).when(a == BOUNCE, F.lit(BOUNCE)))
+    return (activity.select(F.col(by), kind.alias("kind"), F.col("email_id"))
+            .where(F.col("kind").isNotNull())
+            .groupBy(by, "kind", "email_id").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def _people(kind: str):
     return F.count(F.when(F.col("kind") == kind, F.col("email_id")))
 
