@@ -1,10 +1,9 @@
 """Batch jobs over a folder holding ``email_activity``, ``email_campaigns`` and ``email_lists``.
 
 Every job has the signature ``job(spark, data_dir, **params)`` and returns a
-lazy DataFrame.  Parameters default to the values of the original campaign
-study (cohort cutoffs 2016-10-01 and 2016-09-01, a 4-month engagement window,
-send cutoff 2016-12-01, excluded list ``d4e73a4b06``, success above a 7% click
-rate) and can be overridden per call.
+lazy DataFrame.  Parameters have defaults (cohort cutoffs 2016-10-01 and
+2016-09-01, a 4-month engagement window, send cutoff 2016-12-01, excluded list
+``d4e73a4b06``, success above a 7% click rate) and can be overridden per call.
 """
 
 from __future__ import annotations
