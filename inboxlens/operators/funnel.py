@@ -122,20 +122,28 @@ def bounces_vs_click_rate(campaigns: DataFrame, activity: DataFrame) -> DataFram
                     F.coalesce(F.col("bounces"), F.lit(0)).cast("bigint").alias("bounces")))
 
 
-def campaign_funnel_approx(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The campaign funnel with HyperLogLog++ distinct counts, in one pass.
+def approx_people(values, lg_config_k: int = 14):
+    """Estimated distinct non-NULL values with a DataSketches HLL sketch; 0 when there are none.
 
-    With ``rsd=0.01`` the relative standard error is 1%; a group with no person
-    gives exactly 0.  The set of campaigns is exact.  No distinct shuffle is
-    needed: each task merges small sketches.
+    ``lg_config_k=14`` gives a relative standard error near 0.8%.  Partial
+    sketches stay small while a group has few values, so the map-side partial
+    aggregate shuffles little even with many groups per task.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_config_k)), F.lit(0)).cast("bigint")
+
+
+def campaign_funnel_approx(activity: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """The campaign funnel with approximate distinct counts, in one pass.
+
+    No distinct triples are shuffled: each task merges HLL sketches per
+    campaign.  The set of campaigns is exact.
     """
     kind = action_kind()
     return (activity.groupBy("campaign_id")
             .agg(F.max((F.col("action") == OPEN).cast("int")).alias("_has_open"),
-                 F.approx_count_distinct(F.when(kind == OPEN, F.col("email_id")), rsd).alias("opens"),
-                 F.approx_count_distinct(F.when(kind == CLICK, F.col("email_id")), rsd).alias("clicks"),
-                 F.approx_count_distinct(F.when(kind == HARD_BOUNCE, F.col("email_id")), rsd)
-                 .alias("hard_bounces"))
+                 approx_people(F.when(kind == OPEN, F.col("email_id")), lg_config_k).alias("opens"),
+                 approx_people(F.when(kind == CLICK, F.col("email_id")), lg_config_k).alias("clicks"),
+                 approx_people(F.when(kind == HARD_BOUNCE, F.col("email_id")), lg_config_k).alias("hard_bounces"))
             .where(F.col("_has_open") == 1)
             .select("campaign_id", "opens", "clicks", "hard_bounces",
                     ratio("clicks", "opens").alias("click_to_open")))
@@ -154,13 +162,13 @@ def list_funnel(activity: DataFrame) -> DataFrame:
                     "opens", "clicks", "hard_bounces", "click_to_open"))
 
 
-def list_reach_approx(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct people reached, openers and clickers per list."""
+def list_reach_approx(activity: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct people reached, openers and clickers per list, in one pass."""
     email = F.col("email_id")
     return (activity.groupBy("list_id")
-            .agg(F.approx_count_distinct(email, rsd).alias("people"),
-                 F.approx_count_distinct(F.when(F.col("action") == OPEN, email), rsd).alias("openers"),
-                 F.approx_count_distinct(F.when(F.col("action") == CLICK, email), rsd).alias("clickers")))
+            .agg(approx_people(email, lg_config_k).alias("people"),
+                 approx_people(F.when(F.col("action") == OPEN, email), lg_config_k).alias("openers"),
+                 approx_people(F.when(F.col("action") == CLICK, email), lg_config_k).alias("clickers")))
 
 
 def report_reconciliation(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
