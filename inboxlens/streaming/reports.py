@@ -89,30 +89,43 @@ def read_campaign_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- person-months and the frequency curve --------------------------------------------------
 
-_MONTHS_STATE = (StructType().add("email_id", StringType()).add("year", IntegerType())
-                 .add("month", IntegerType()).add("campaigns", LongType()).add("clicks", LongType()))
+_CAMPAIGNS_STATE = (StructType().add("email_id", StringType()).add("year", IntegerType())
+                    .add("month", IntegerType()).add("campaigns", LongType()))
+_CLICKS_STATE = (StructType().add("email_id", StringType()).add("year", IntegerType())
+                 .add("month", IntegerType()).add("clicks", LongType()))
 
 
 def start_recipient_months(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                           processing_time: str | None = None) -> StreamingQuery:
+                           processing_time: str | None = None) -> list[StreamingQuery]:
     """Keep campaigns acted on and click rows per person-month current.
 
-    A late row updates the month of its own timestamp.  The state holds, per
-    person-month, the set of campaigns acted on that month, which is bounded by
-    the campaigns sent in a month.
+    A late row updates the month of its own timestamp.  Two queries share the
+    source: distinct (person-month, campaign) pairs counted per person-month,
+    and click rows counted per person-month.  State is one entry per pair or
+    person-month, never a growing collection inside one entry.
     """
-    months = (stream.where(F.col("email_id").isNotNull() & F.col("timestamp").isNotNull())
-              .groupBy("email_id", year_of("timestamp").alias("year"), month_of("timestamp").alias("month"))
-              .agg(F.collect_set("campaign_id").alias("_campaigns"),
-                   F.count_if(F.col("action") == CLICK).alias("clicks"))
-              .select("email_id", "year", "month", F.size("_campaigns").cast("bigint").alias("campaigns"),
-                      "clicks"))
-    return _changelog(months, out_dir, checkpoint, available_now, processing_time, "recipient_months")
+    dated = (stream.where(F.col("email_id").isNotNull() & F.col("timestamp").isNotNull())
+             .select("email_id", year_of("timestamp").alias("year"), month_of("timestamp").alias("month"),
+                     "campaign_id", "action"))
+    campaigns = (dated.dropDuplicates(["email_id", "year", "month", "campaign_id"])
+                 .groupBy("email_id", "year", "month").agg(F.count("campaign_id").alias("campaigns")))
+    clicks = (dated.where(F.col("action") == CLICK)
+              .groupBy("email_id", "year", "month").agg(F.count(F.lit(1)).alias("clicks")))
+    return [
+        _changelog(campaigns, f"{out_dir}/campaigns", f"{checkpoint}/campaigns", available_now, processing_time,
+                   "recipient_months_campaigns"),
+        _changelog(clicks, f"{out_dir}/clicks", f"{checkpoint}/clicks", available_now, processing_time,
+                   "recipient_months_clicks"),
+    ]
 
 
 def read_recipient_months(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current person-months."""
-    return read_latest(spark, out_dir, ["email_id", "year", "month"], _MONTHS_STATE)
+    """Current person-months: every person-month with a row, clicks 0 when it has none."""
+    keys = ["email_id", "year", "month"]
+    campaigns = read_latest(spark, f"{out_dir}/campaigns", keys, _CAMPAIGNS_STATE)
+    clicks = read_latest(spark, f"{out_dir}/clicks", keys, _CLICKS_STATE)
+    return (campaigns.join(clicks, keys, "left")
+            .select(*keys, "campaigns", F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks")))
 
 
 def read_frequency_curve(spark: SparkSession, out_dir: str) -> DataFrame:
