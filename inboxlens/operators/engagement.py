@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from inboxlens.functions.dates import index_month, index_year, month_index
+from inboxlens.functions.dates import index_month, index_year, month_index, month_of, year_of
 from inboxlens.functions.metrics import BOUNCE, CLICK, HARD_BOUNCE, OPEN, ratio
 from inboxlens.operators.funnel import action_rows, distinct_actions
 from inboxlens.session import checkpoint_root
@@ -260,6 +260,27 @@ def campaign_scorecard(activity: DataFrame, campaigns: DataFrame, months: int =
     return filled.select("id", *counts, gap.alias("gap"), "report_click_rate")
 
 
+def campaign_cadence(activity: DataFrame, campaigns: DataFrame, months: int = ENGAGEMENT_MONTHS) -> DataFrame:
+    """Per target list and send month: campaigns sent and engaged clickers per campaign.
+
+    Relates how often a list is mailed to how many engaged people click each
+    mailing.  Every sent known campaign counts, with 0 engaged clickers when
+    nobody engaged clicked it; a NULL list is its own group.  The heavy part is
+    the per-campaign engaged reach; the grouping afterwards runs over one row
+    per campaign.
+    """
+    sends = (known_campaigns(campaigns).where(F.col("send_time").isNotNull())
+             .select("id", F.col("recipients_list_id").alias("list_id"),
+                     year_of("send_time").alias("year"), month_of("send_time").alias("month")))
+    reach = engaged_campaign_reach(activity, campaigns, months).select("id", "clicks")
+    engaged = F.coalesce(F.col("clicks"), F.lit(0).cast("bigint"))
+    return (sends.join(reach, "id", "left")
+            .groupBy("list_id", "year", "month")
+            .agg(F.count(F.lit(1)).alias("campaigns"),
+                 F.sum(engaged).alias("engaged_clickers"),
+                 F.avg(engaged).alias("mean_engaged_clickers")))
+
+
 def histogram_range(lo, hi) -> tuple[float, float]:
     """Histogram bounds for observed minimum and maximum: widened by 0.5 when equal, 0 to 1 when empty."""
     if lo is None or hi is None:
@@ -441,3 +462,16 @@ SELECT camp.id, coalesce(opens, 0) AS opens, coalesce(clicks, 0) AS clicks,
        report_summary_click_rate AS report_click_rate
 FROM camp LEFT JOIN s ON s.campaign_id = camp.id
 """
+
+CAMPAIGN_CADENCE_SQL = (
+    """WITH sends AS (SELECT DISTINCT id, recipients_list_id, send_time FROM email_campaigns
+                   WHERE send_time IS NOT NULL),
+     ec AS (""" + _ENGAGED_COUNT.format(action="click") + _ENGAGED_SUBQUERY.format(months=4) + """ GROUP BY id)
+SELECT sends.recipients_list_id AS list_id,
+       CAST(year(sends.send_time) AS INTEGER) AS year,
+       CAST(month(sends.send_time) AS INTEGER) AS month,
+       count(*) AS campaigns,
+       sum(coalesce(ec.n, 0)) AS engaged_clickers,
+       avg(coalesce(ec.n, 0)) AS mean_engaged_clickers
+FROM sends LEFT JOIN ec ON ec.id = sends.id
+GROUP BY 1, 2, 3""")

@@ -214,6 +214,12 @@ def engaged_campaign_reach(spark: SparkSession, data_dir: str,
     return engagement.engaged_campaign_reach(t.activity, t.campaigns, months)
 
 
+def campaign_cadence(spark: SparkSession, data_dir: str, months: int = engagement.ENGAGEMENT_MONTHS) -> DataFrame:
+    """Campaigns sent and mean engaged clickers per campaign, per list and send month."""
+    t = _tables(spark, data_dir)
+    return engagement.campaign_cadence(t.activity, t.campaigns, months)
+
+
 def engaged_reach_sweep(spark: SparkSession, data_dir: str, max_months: int = 12) -> DataFrame:
     """Engaged reach per known campaign for windows 1 to ``max_months``."""
     t = _tables(spark, data_dir)
