@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(master: str | None = None, app_name: str = "inboxlens", **conf) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "inboxlens", data_dir: str | None = None,
+                  **conf) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and the web UI off.
 
     Extra keyword arguments are Spark settings with dots written as
-    underscores, e.g. ``spark_sql_shuffle_partitions=64``.
+    underscores, e.g. ``spark_sql_shuffle_partitions=64``.  With ``data_dir``
+    the shuffle partition count is sized from that folder's input volume
+    (see ``size_shuffle_partitions``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,7 +37,39 @@ def build_session(master: str | None = None, app_name: str = "inboxlens", **conf
         defaults[key.replace("_", ".")] = str(value)
     for key, value in defaults.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if data_dir:
+        size_shuffle_partitions(spark, data_dir)
+    return spark
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files below ``path``, from file listings only.
+
+    The binary-file source yields each file's ``length`` without reading its
+    content when the content column is not selected, so this is one cheap,
+    distributed listing job.
+    """
+    sizes = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .agg(F.coalesce(F.sum("length"), F.lit(0)).alias("n")))
+    return int(sizes.first()["n"])
+
+
+def size_shuffle_partitions(spark: SparkSession, data_dir: str,
+                            partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Raise the shuffle partition count so one partition holds about ``partition_bytes``.
+
+    The count is sized from the input, an upper bound on what any job here
+    shuffles (scans keep few columns and aggregate map-side first).  Adaptive
+    execution merges small partitions after each map stage but never splits a
+    large one, so the count has to start high enough for the biggest table.  It
+    is only ever raised, never lowered below the session's setting.
+    """
+    wanted = math.ceil(input_bytes(spark, data_dir) / partition_bytes)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(current, wanted)
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    return count
 
 
 def checkpoint_root(spark: SparkSession) -> str:

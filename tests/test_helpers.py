@@ -53,3 +53,19 @@ def test_run_sql_binds_named_parameters(spark):
     got = jobs.run_sql(spark, d, "SELECT DISTINCT email_id FROM email_activity "
                                  "WHERE timestamp > :since AND email_id IS NOT NULL", {"since": since})
     assert_same_rows(got.collect(), jobs.active_cohort(spark, d).collect())
+
+
+def test_input_bytes_and_shuffle_sizing(spark, sf_dir):
+    from inboxlens.session import input_bytes, size_shuffle_partitions
+
+    expected = sum(os.path.getsize(os.path.join(root, f))
+                   for root, _, files in os.walk(sf_dir) for f in files)
+    assert input_bytes(spark, sf_dir) == expected
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffle_partitions(spark, sf_dir) == int(before)
+        wanted = -(-expected // 1000)
+        assert size_shuffle_partitions(spark, sf_dir, partition_bytes=1000) == max(int(before), wanted)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(max(int(before), wanted))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
