@@ -315,6 +315,13 @@ def eligible_campaigns(spark: SparkSession, data_dir: str, cutoff=features.SEND_
     return eligible.select("id", "recipients_list_id", "send_time")
 
 
+def success_by_send_month(spark: SparkSession, data_dir: str, cutoff=features.SEND_CUTOFF,
+                          excluded_lists=features.EXCLUDED_LISTS,
+                          threshold: float = features.SUCCESS_THRESHOLD) -> DataFrame:
+    """Eligible campaigns, successes and success share per send month."""
+    return features.success_by_send_month(_tables(spark, data_dir).campaigns, cutoff, excluded_lists, threshold)
+
+
 def campaign_labels(spark: SparkSession, data_dir: str, cutoff=features.SEND_CUTOFF,
                     excluded_lists=features.EXCLUDED_LISTS, threshold=features.SUCCESS_THRESHOLD) -> DataFrame:
     """Send year and month, list code and success label per eligible campaign."""
