@@ -75,6 +75,11 @@ def active_cohort(spark: SparkSession, data_dir: str, since=FUNNEL_COHORT_SINCE)
     return cohorts.active_cohort(_tables(spark, data_dir).activity, since)
 
 
+def person_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last action, rows by action, campaigns and active months per person."""
+    return cohorts.person_activity_summary(_tables(spark, data_dir).activity)
+
+
 def cohort_activity(spark: SparkSession, data_dir: str, since=FUNNEL_COHORT_SINCE) -> DataFrame:
     """Whole activity history of the active cohort."""
     return cohorts.cohort_activity(_tables(spark, data_dir).activity, since)
