@@ -132,3 +132,42 @@ def test_histogram_counts_every_value(spark, values):
     rows = engagement.gap_histogram(gaps).collect()
     assert len(rows) == 10
     assert sum(r["count"] for r in rows) == sum(1 for v in values if v is not None)
+
+
+def brute_force_person_summary(rows):
+    """Per person: (first, last, rows, opens, clicks, bounces, campaigns, active months) by plain Python."""
+    people = defaultdict(list)
+    for email, cid, action, _typ, ts in rows:
+        if email is not None:
+            people[email].append((cid, action, ts))
+    out = []
+    for email, acts in people.items():
+        times = [ts for _, _, ts in acts if ts is not None]
+        out.append((email, min(times) if times else None, max(times) if times else None, len(acts),
+                    sum(a == "open" for _, a, _ in acts), sum(a == "click" for _, a, _ in acts),
+                    sum(a == "bounce" for _, a, _ in acts), len({c for c, _, _ in acts}),
+                    len({(t.year, t.month) for t in times})))
+    return out
+
+
+@SETTINGS
+@given(st.lists(ROW, min_size=1, max_size=40))
+def test_person_summary_equals_brute_force(spark, rows):
+    from inboxlens.operators import cohorts
+
+    got = cohorts.person_activity_summary(activity(spark, rows)).collect()
+    assert_same_rows(got, brute_force_person_summary(rows))
+
+
+@SETTINGS
+@given(st.lists(ROW, min_size=1, max_size=40))
+def test_cadence_counts_every_sent_campaign_once(spark, rows):
+    camp = campaigns(spark)
+    doubled = camp.unionByName(camp)
+    got = engagement.campaign_cadence(activity(spark, rows), doubled).collect()
+    reach = {r["id"]: r["clicks"] or 0
+             for r in engagement.engaged_campaign_reach(activity(spark, rows), camp).collect()}
+    assert sum(r["campaigns"] for r in got) == 2
+    assert sum(r["engaged_clickers"] for r in got) == reach.get("c1", 0) + reach.get("c2", 0)
+    for r in got:
+        assert abs(r["mean_engaged_clickers"] - r["engaged_clickers"] / r["campaigns"]) < 1e-9
