@@ -4,6 +4,13 @@
 overwrites the folder ``batch=<id>``.  Spark re-runs a batch after a failure
 with the same id and the same input, so the rewrite produces the same folder.
 ``read_latest`` keeps the row of the highest batch for each key.
+
+A long-running stream adds one folder per micro-batch.  ``compact_changelog``
+writes the newest row of every key up to a finished batch into the hidden
+folder ``_snapshots/upto=<id>``; readers then take the newest snapshot and only
+the batch folders after it, so reads stay bounded by the live keys plus recent
+changes.  Nothing is deleted: older folders stay for audit and can be expired
+by the storage's own retention.
 """
 
 from __future__ import annotations
@@ -16,6 +23,8 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
 
 
 def batch_writer(out_dir: str):
@@ -25,15 +34,66 @@ def batch_writer(out_dir: str):
     return write_batch
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The newest version of every key in a changelog folder (empty if nothing was written)."""
+def _read_log(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame | None:
+    full = StructType(list(schema.fields)).add(BATCH, "long")
     try:
-        full = StructType(list(schema.fields)).add(BATCH, "long")
         log = spark.read.schema(full).parquet(out_dir)
         log.limit(0).collect()
     except AnalysisException:
+        return None
+    return log
+
+
+def _newest_snapshot(spark: SparkSession, out_dir: str, schema: StructType):
+    """``(upto, rows)`` of the newest snapshot, or ``(None, None)`` when there is none."""
+    full = StructType(list(schema.fields)).add(UPTO, "long")
+    try:
+        snaps = spark.read.schema(full).parquet(f"{out_dir.rstrip('/')}/{SNAPSHOTS}")
+        upto = snaps.agg(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        return None, None
+    if upto is None:
+        return None, None
+    return int(upto), snaps.where(F.col(UPTO) == F.lit(upto)).drop(UPTO)
+
+
+def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType,
+                upto: int | None = None) -> DataFrame:
+    """The newest version of every key in a changelog folder (empty if nothing was written).
+
+    With ``upto`` only batches up to that id count.
+    """
+    snap_upto, snapshot = _newest_snapshot(spark, out_dir, schema)
+    if upto is not None and snap_upto is not None and snap_upto > upto:
+        snap_upto, snapshot = None, None
+    log = _read_log(spark, out_dir, schema)
+    if log is not None:
+        if snap_upto is not None:
+            log = log.where(F.col(BATCH) > F.lit(snap_upto))
+        if upto is not None:
+            log = log.where(F.col(BATCH) <= F.lit(upto))
+    if snapshot is not None:
+        base = snapshot.withColumn(BATCH, F.lit(snap_upto).cast("long"))
+        log = base if log is None else base.unionByName(log)
+    if log is None:
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = (log.groupBy(*[F.col(k) for k in keys])
               .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType,
+                      upto: int) -> bool:
+    """Write the newest row of every key up to batch ``upto`` as a snapshot; False if one already covers it.
+
+    ``upto`` must be a finished batch, such as the last batch id of a stopped
+    stream.  A batch that Spark re-runs after a failure rewrites the same rows,
+    so a snapshot that already read it stays correct.
+    """
+    snap_upto, _ = _newest_snapshot(spark, out_dir, schema)
+    if snap_upto is not None and snap_upto >= upto:
+        return False
+    latest = read_latest(spark, out_dir, keys, schema, upto=upto)
+    latest.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOTS}/{UPTO}={int(upto)}")
+    return True
