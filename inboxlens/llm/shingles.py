@@ -37,12 +37,12 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start offset of every word in a byte buffer, in order."""
+def word_hashes(data: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start offset of every word in a byte buffer, in order; ``between`` marks the bytes outside words."""
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     low = _LOWER[data]
-    inside = np.concatenate(([False], ~_SPACE[low], [False]))
+    inside = np.concatenate(([False], ~between[low], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     total = np.zeros(len(low) + 1, dtype=np.uint64)
@@ -60,29 +60,32 @@ def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, in order; a null text has none."""
+def _joined(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of texts as one byte buffer each, with a space between texts, and where every text begins."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, dtype=np.uint8) if body is not None else np.empty(0, np.uint8)
-    factors = _powers(np.uint64(0xD6E8FEB86659FD93), width + 1)[1:]
     for first, last in _slices(offsets):
         low, high = int(offsets[first]), int(offsets[last])
-        # A word must not run from one text into the next: put a space between texts.
-        gaps = np.arange(1, last - first)
-        joined = np.insert(data[low:high], offsets[first + 1:last] - low, 32)
-        begins = np.concatenate(([0], offsets[first + 1:last] - low + gaps, [len(joined) + 1]))
-        words, starts = word_hashes(joined)
+        inner = offsets[first + 1:last] - low
+        joined = np.insert(data[low:high], inner, 32)
+        yield joined, np.concatenate(([0], inner + np.arange(1, last - first), [len(joined) + 1]))
+
+
+def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text, in order; a null text has none."""
+    factors = _powers(np.uint64(0xD6E8FEB86659FD93), width + 1)[1:]
+    for data, begins in _joined(texts):
+        words, starts = word_hashes(data)
         bounds = np.searchsorted(starts, begins)
         rolled = np.zeros(max(len(words) - width + 1, 0), dtype=np.uint64)
         for k in range(width):
             rolled += words[k:k + len(rolled)] * factors[k]
         rolled = mix(rolled)
-        for i in range(last - first):
-            a, b = int(bounds[i]), int(bounds[i + 1])
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= width:
                 yield np.unique(rolled[a:b - width + 1])
             elif b > a:
@@ -90,3 +93,17 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
                 yield mix(np.array([short], dtype=np.uint64))
             else:
                 yield np.empty(0, np.uint64)
+
+
+# Bytes of characters beyond ASCII belong to words; ASCII punctuation and control characters do not.
+_BETWEEN = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
+
+
+def text_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of several texts in a row, and where each text's words begin and the last one's end.
+
+    Words are runs of letters and digits.
+    """
+    for data, begins in _joined(texts):
+        words, starts = word_hashes(data, _BETWEEN)
+        yield words, np.searchsorted(starts, begins)
