@@ -242,3 +242,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: five-word shingles, similarity 0.75 or more."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def one_per_component(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that have the smallest doc_id of their component.
+
+    Of rows that repeat the doc_id and the text one stays; rows without doc_id stay.
+    """
+    found = jaccard_components(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    kept = docs.join(found, docs["doc_id"] == found["copy_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
