@@ -24,6 +24,8 @@ from inboxlens.llm.scratch import Scratch, free_name, read_table
 TRAINING_ROWS = 12_000
 #: From this score on a document counts as toxic.
 THRESHOLD = 0.7
+#: More repeats of one word in one document say nothing new about it.
+REPEATS = 9
 #: Harmless phrases that hold a word which is an insult elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "sore loser")
 
@@ -44,45 +46,47 @@ def fold(text: str | None) -> str:
 
 
 def _terms(word: str) -> Iterator[str]:
+    """The word itself, and its beginnings."""
     yield f" {word} "
     for end in range(3, min(len(word), 9) + 1):
         yield f" {word[:end]}"
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: tuple[Counter, Counter] = Counter(), Counter()
+    clean, toxic, documents = Counter(), Counter(), Counter()
 
     def rows() -> pa.RecordBatch:
-        terms = list(held[0].keys() | held[1].keys())
-        return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64())
-                                                                           for c in held)], names=["term", "clean", "toxic"])
+        terms = list(clean.keys() | toxic.keys())
+        return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(
+            pa.array([c[t] for t in terms], pa.int64()) for c in (clean, toxic, documents))],
+            names=["term", "clean", "toxic", "documents"])
+
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1)):
-            held[int(toxic.as_py() == 1)].update({t for w in set(fold(text.as_py()).split()) for t in _terms(w)})
-            if len(held[0]) + len(held[1]) > 200_000:
+        for text, label in zip(batch.column(0), batch.column(1)):
+            own = Counter()
+            for word, n in Counter(fold(text.as_py()).split()).items():
+                own.update(dict.fromkeys(_terms(word), min(n, REPEATS)))
+            (toxic if label.as_py() == 1 else clean).update(own)
+            if label.as_py() == 1:
+                documents.update(own.keys())
+            if len(clean) + len(toxic) > 200_000:
                 yield rows()
-                held[0].clear()
-                held[1].clear()
+                for c in (clean, toxic, documents):
+                    c.clear()
     yield rows()
 
 
-def choose_terms(counts: dict[str, tuple[int, int]], clean: int, toxic: int) -> dict[str, float]:
-    """Weights of the terms to match, from (clean, toxic) document counts.
+def choose_terms(counts: dict[str, tuple[int, int, int]], clean: int, toxic: int) -> dict[str, float]:
+    """Weights of the terms to match, from occurrences in ``clean`` and ``toxic`` documents and the toxic ones that hold it.
 
-    Of a word beginning and its continuations the most specific one stays that
-    still covers nearly all of their toxic documents.
+    The weight is the log odds of an occurrence.  Of terms that begin alike, the one
+    with the most evidence stays: weight times toxic documents.  At a tie it is the longest.
     """
+    odds = {term: float(np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))) for term, (c, t, _) in counts.items()}
     weights: dict[str, float] = {}
-    longer: dict[str, int] = {}
-    for term, (_, t) in counts.items():
-        shorter = term[:-1]
-        longer[shorter] = max(longer.get(shorter, 0), t)
-    for term in sorted(counts, key=lambda x: (len(x.rstrip()), x)):
-        c, t = counts[term]
-        weight = np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))
-        covered = any(term[:end] in weights for end in range(3, len(term)))
-        if weight >= 2 and not covered and longer.get(term, 0) < 0.9 * t:
-            weights[term] = float(weight)
+    for term in sorted(odds, key=lambda x: (-counts[x][2] * odds[x], -len(x), x)):
+        if odds[term] >= 2 and not any(term.startswith(w) or w.startswith(term) for w in weights):
+            weights[term] = odds[term]
     return weights
 
 
@@ -130,10 +134,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     sample = scratch.keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sum(n for k, n in sizes.items() if k != 1)
-    counts = (sample.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where((F.col("toxic") >= max(3, 0.02 * toxic)) & (F.col("toxic") * (clean + 1) > 5 * F.col("clean") * (toxic + 1))))
-    weights = choose_terms({r["term"]: (r["clean"], r["toxic"]) for r in counts.collect()}, clean, toxic)
+    counts = (sample.mapInArrow(_count_terms, "term string, clean long, toxic long, documents long").groupBy("term")
+              .agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "documents")])
+              .where((F.col("documents") >= max(3, 0.03 * toxic)) & (F.col("toxic") * (clean + 1) > 5 * F.col("clean") * (toxic + 1))))
+    weights = choose_terms({r["term"]: (r["clean"], r["toxic"], r["documents"]) for r in counts.collect()}, clean, toxic)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(weights)
