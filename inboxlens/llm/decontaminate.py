@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from inboxlens.llm.shingles import mix, text_words
 #: Words of a window by the size of the item; windows of a text start every third of that.
 WINDOWS = (3, 6, 12, 24)
 #: Independent walks, and sampled places of each walk.
-WALKS, PLACES = 3, 4
+WALKS, PLACES = 5, 4
 #: An item counts as found with at most this share of its words changed, missing or added.
 EDITS = 0.2
 #: Benchmark items searched in one pass over the documents.
@@ -38,13 +39,15 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, window: int, walk: int) ->
     """A 64-bit key of the sampled places of one random walk from each start.
 
     At every step the walk notes its word and moves on, or stays, by a random bit
-    that depends on the step and the word alone.
+    that depends on the step and the word alone.  Past the window it notes nothing,
+    so equal windows have equal keys whatever follows them.
     """
     steps = window + window // 3
     noted = {steps * (2 * k + 1) // (2 * PLACES) for k in range(PLACES)}
+    ends = np.minimum(starts + window, len(words))
     at, key = starts.copy(), np.full(len(starts), walk + 1, dtype=np.uint64)
     for step in range(steps):
-        word = words[np.minimum(at, len(words) - 1)]
+        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
         if step in noted:
             key = mix(key ^ word)
         odd = np.uint64((0x9E3779B97F4A7C15 * (2 * (step + 64 * walk) + 1)) & 0xFFFFFFFFFFFFFFFF)
@@ -69,7 +72,7 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[object, str]]):
         self.ids = [i for i, _ in items]
-        self.words = [words[a:b] for words, bounds in text_words(pa.array([t for _, t in items], pa.string()))
+        self.words = [words[a:b] for words, bounds in text_words(pc.utf8_lower(pa.array([t for _, t in items], pa.string())))
                       for a, b in zip(bounds[:-1], bounds[1:])]
         self.tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         for window in WINDOWS:
@@ -135,7 +138,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 doc, item, edits, end = [], [], [], []
                 before = 0
-                for words, bounds in text_words(batch.column(1)):
+                for words, bounds in text_words(pc.utf8_lower(batch.column(1))):
                     for (i, k), (distance, last) in index.search(words, bounds).items():
                         doc.append(before + i)
                         item.append(index.ids[k])
