@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from inboxlens.llm.shingles import mix, shingle_sets
 COUNT_BUCKETS = 1 << 18
 #: One in so many shingles is sent beyond the shortest sufficient prefix, to demand more shared ones.
 SPARE = 12
+#: Shingles in buckets with so many times the mean count are taken as shared without a look.
+HOT = 10
 #: A block holds about so many shingles; larger hub groups are cut and searched piece against piece.
 BLOCK_SHINGLES = 1_000_000
 
@@ -52,9 +55,10 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _digest(one: np.ndarray) -> int:
-    """64 bits that, with the size, identify a set."""
-    odd = np.arange(1, 2 * len(one), 2, dtype=np.uint64)
-    return int(mix((one * odd).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+    """64 bits that identify a set."""
+    odd = np.arange(3, 2 * len(one) + 3, 2, dtype=np.uint64)
+    total = (one * odd).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(one))
+    return int(mix(total).view(np.int64)[0])
 
 
 def _bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -75,26 +79,38 @@ def _bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _signer(counts, width: int, percent: int) -> Callable:
-    """Per document: the size and 64-bit digest of its set, and its first shingles from rare to common."""
+    """Per document: the size and 64-bit digest of its set, its first shingles from rare to common, and how many are not hot."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = counts.value
+        hot = HOT * max(1.0, load.mean())
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, cold = [], [], [], []
             for one in shingle_sets(batch.column(1), width):
                 n = len(one)
                 sizes.append(n)
                 digests.append(_digest(one))
                 first = n - share(n, percent) + spare(n) if n else 0
-                firsts.append(one[np.lexsort((one, load[_bucket(one)]))[:first]].view(np.int64))
+                loads = load[_bucket(one)]
+                order = np.lexsort((one, loads))[:first]
+                firsts.append(one[order].view(np.int64))
+                cold.append(int(np.searchsorted(loads[order], hot)))
             ends = np.cumsum([0, *map(len, firsts)])
             values = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))],
-                names=["doc_id", "n", "sig", "firsts"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64())), pa.array(cold, pa.int32())],
+                names=["doc_id", "n", "sig", "firsts", "cold"])
     return sign
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to the blocks: a third of the bytes."""
+    press = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        packed = [press.compress((t.as_py() or "").encode()) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["own_id", "packed"])
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int, piece: np.ndarray | None = None) -> np.ndarray:
     """A component label for each set, where sets with enough overlap share a component.
 
@@ -166,15 +182,16 @@ def similar_pairs(sets: list[np.ndarray], percent: int, piece: np.ndarray | None
 
 def _searcher(width: int, percent: int) -> Callable:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = list(shingle_sets(pa.array(rows.text, pa.large_string()), width))
+        texts = map(zstandard.ZstdDecompressor().decompress, rows.packed)
+        sets = [one for text in texts for one in shingle_sets(pa.array([text.decode()], pa.large_string()), width)]
         # Rows that share a doc_id, or have none, may bring each other's texts along.
-        own = np.array([len(s) == n and _digest(s) == sig for s, n, sig in zip(sets, rows.n, rows.sig)])
+        own = np.array([_digest(s) == sig for s, sig in zip(sets, rows.sig)])
         rows, sets = rows[own], [s for s, mine in zip(sets, own) if mine]
         pieces = rows.piece.to_numpy() if rows.cross.iloc[0] else None
         label = similar_pairs(sets, percent, pieces)
         linked = np.flatnonzero(label != np.arange(len(label)))
-        sig, n = rows.sig.to_numpy(), rows.n.to_numpy()
-        return pd.DataFrame({"sig": sig[linked], "n": n[linked], "to_sig": sig[label[linked]], "to_n": n[label[linked]]})
+        sig = rows.sig.to_numpy()
+        return pd.DataFrame({"a": sig[linked], "b": sig[label[linked]]})
     return search
 
 
@@ -192,23 +209,26 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     spark = docs.sparkSession
     scratch = Scratch(spark, "jaccard")
     docs = docs.select("doc_id", "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = spark.sparkContext.broadcast(_bucket_counts(docs, width))
     signed = scratch.keep(docs.mapInArrow(_signer(counts, width, percent),
-                                          f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                          "n long, sig long, firsts array<long>"), "signed")
-    key = ["sig", "n"]
-    classes = scratch.keep(signed.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")), "classes")
-
-    # First shingles that different sets share, then the sets that share enough of them.
-    firsts = signed.select(F.explode("firsts").alias("token"), *key)
-    common = scratch.keep(firsts.groupBy("token").agg(F.min("sig").alias("low"), F.max("sig").alias("high"))
-                          .where("low < high").select("token"), "common")
-    shared = scratch.keep(firsts.join(common, "token", "left_semi").distinct(), "shared")
-    enough = F.expr(f"1 + ((n * {percent} + 99) div 100) div {SPARE}")
-    active = scratch.keep(shared.groupBy(*key).agg(F.count("*").alias("held")).where(F.col("held") >= enough), "active")
-    held = scratch.keep(shared.join(active, key), "held")
-    hubs = scratch.keep(held.groupBy("token").agg(F.max(F.struct("held", "sig")).getField("sig").alias("hub")), "hubs")
-    members = scratch.keep(held.join(hubs, "token").select("hub", *key).distinct(), "members")
+                                          f"doc_id {id_type}, n long, sig long, firsts array<long>, cold int"), "signed")
+    classes = scratch.keep(signed.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n")),
+                           "classes")
+
+    # First shingles that different sets share; both uses of `cold` read one shuffle.  Hot ones are shared anyway.
+    cold = signed.select("sig", F.explode(F.expr("slice(firsts, 1, cold)")).alias("token")).repartition("token")
+    common = cold.groupBy("token").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).where("low < high")
+    hot = signed.select("sig", F.explode(F.expr("slice(firsts, cold + 1, size(firsts))")).alias("token"))
+    shared = cold.join(common, "token", "left_semi").select("sig", "token").unionByName(hot)
+
+    # Sets that share enough of them.  Of the sets with a shingle, the one that shares most is the hub.
+    held = scratch.keep(shared.groupBy("sig").agg(F.collect_set("token").alias("tokens")).join(classes, "sig")
+                        .where(f"size(tokens) >= 1 + ((n * {percent} + 99) div 100) div {SPARE}"), "held")
+    pairs = held.select("sig", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
+    hubs = scratch.keep(pairs.groupBy("token").agg(F.max(F.struct("held", "sig")).getField("sig").alias("hub")), "hubs")
+    members = scratch.keep(pairs.join(hubs, "token").select("hub", "sig").distinct()
+                           .join(held.select("sig", "n", "first_id"), "sig"), "members")
 
     # Small hub groups fill blocks together; a large one is cut into pieces that meet pairwise.
     total = members.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
@@ -217,24 +237,19 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     large = scratch.keep(loads.where("pieces > 1"), "large")
     placed = members.join(large, "hub", "left").withColumn("piece", F.expr("pmod(xxhash64(sig), coalesce(pieces, 1))"))
     placed = placed.withColumn("other", F.explode(F.expr("sequence(0L, coalesce(pieces, 1L) - 1)")))
-    placed = placed.select(*key, "piece", (F.col("pieces").isNotNull() & (F.col("piece") != F.col("other"))).alias("mixed"),
-                           F.when(F.col("pieces").isNull(), F.concat(F.lit("b"), F.expr(f"pmod(xxhash64(hub), {blocks})")))
-                           .otherwise(F.concat_ws("-", "hub", F.least("piece", "other"), F.greatest("piece", "other")))
-                           .alias("block")).distinct()
-    wanted = scratch.keep(placed.join(classes, key), "wanted")
-    texts = wanted.join(docs, wanted.first_id.eqNullSafe(docs.doc_id))
-    links = (texts.select(*key, "piece", F.col("mixed").alias("cross"), "block", "text").groupBy("block")
-             .applyInPandas(_searcher(width, percent), "sig long, n long, to_sig long, to_n long"))
-    roots = connected_components(links.select(F.struct(*key).alias("a"),
-                                              F.struct(F.col("to_sig").alias("sig"), F.col("to_n").alias("n")).alias("b")),
-                                 scratch)
-    roots = roots.select("node.sig", "node.n", "root")
-    named = (classes.join(roots, key, "left")
-             .withColumn("root", F.coalesce("root", F.struct(*key))))
+    wanted = scratch.keep(placed.select(
+        "sig", "first_id", "piece", (F.col("pieces").isNotNull() & (F.col("piece") != F.col("other"))).alias("cross"),
+        F.when(F.col("pieces").isNull(), F.concat(F.lit("b"), F.expr(f"pmod(xxhash64(hub), {blocks})")))
+        .otherwise(F.concat_ws("-", "hub", F.least("piece", "other"), F.greatest("piece", "other"))).alias("block")).distinct(), "wanted")
+    texts = docs.mapInArrow(_compress, f"own_id {id_type}, packed binary")
+    links = (wanted.join(texts, wanted.first_id.eqNullSafe(texts.own_id)).select("sig", "piece", "cross", "block", "packed")
+             .groupBy("block").applyInPandas(_searcher(width, percent), "a long, b long"))
+    roots = connected_components(links, scratch)
+    named = classes.join(roots, classes.sig == roots.node, "left").select("sig", "first_id", F.coalesce("root", "sig").alias("root"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    resolved = scratch.keep(named.join(lowest, "root").select(*key, "component_id"), "resolved")
-    scratch.drop("common", "shared", "active", "held", "hubs", "members", "large", "wanted", "classes")
-    return (signed.select("doc_id", *key).join(resolved, key, "left")
+    resolved = scratch.keep(named.join(lowest, "root").select("sig", "component_id"), "resolved")
+    scratch.drop("held", "hubs", "members", "large", "wanted", "classes")
+    return (signed.select("doc_id", "sig", "n").join(resolved, "sig", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
