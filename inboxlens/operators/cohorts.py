@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions.dates import month_index, ntz
 from inboxlens.functions.metrics import BOUNCE, CLICK, OPEN
+from inboxlens.schemas import ACTIVITY_SCHEMA
+from inboxlens.session import written
 
 
 def active_cohort(activity: DataFrame, since) -> DataFrame:
@@ -27,18 +29,11 @@ def active_cohort(activity: DataFrame, since) -> DataFrame:
 def cohort_activity(activity: DataFrame, since) -> DataFrame:
     """Every activity row, at any time, of a person in the active cohort.
 
-    A left semi join keeps repeated rows repeated.  The cohort side is one row
-    per person; adaptive execution broadcasts it when small and otherwise splits
-    the partitions of very active people on the activity side.
+    A left semi join keeps repeated rows repeated.  The cohort is written first,
+    which lets Spark split the partitions of very active people.
     """
-    return activity.join(active_cohort(activity, since), "email_id", "left_semi").select(*activity.columns)
-
-
-def flag_cohort(df: DataFrame, activity: DataFrame, since, flag: str = "active") -> DataFrame:
-    """Add a boolean ``flag`` column: is the row's ``email_id`` in the active cohort."""
-    cohort = active_cohort(activity, since).withColumn(flag, F.lit(True))
-    return (df.join(cohort, "email_id", "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    cohort = written(active_cohort(activity, since), "active-cohort")
+    return activity.join(cohort, "email_id", "left_semi").select(*ACTIVITY_SCHEMA.names)
 
 
 def person_activity_summary(activity: DataFrame) -> DataFrame:

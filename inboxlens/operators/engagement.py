@@ -24,9 +24,12 @@ from pyspark.sql import Window
 from inboxlens.functions.dates import index_month, index_year, month_index, month_of, year_of
 from inboxlens.functions.metrics import BOUNCE, CLICK, HARD_BOUNCE, OPEN, ratio
 from inboxlens.operators.funnel import action_rows, distinct_actions
-from inboxlens.session import checkpoint_root
+from inboxlens.schemas import ACTIVITY_SCHEMA
+from inboxlens.session import checkpoint_root, written
 
 ENGAGEMENT_MONTHS = 4
+#: Parts into which a campaign's people are dealt where they meet its send time.
+SALTS = 32
 
 
 def known_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -65,20 +68,22 @@ def is_engaged(months: int = ENGAGEMENT_MONTHS):
 
 
 def campaign_activity(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Activity rows of known campaigns with the campaign's send time and target list attached."""
-    known = known_campaigns(campaigns).select(F.col("id").alias("campaign_id"), "send_time",
-                                              "recipients_list_id")
-    return activity.join(known, "campaign_id", "inner").select(*activity.columns, "send_time",
+    """Activity rows of known campaigns with the campaign's send time and target list attached.
+
+    The campaigns are written first, which lets Spark split the rows of a hot campaign.
+    """
+    known = written(known_campaigns(campaigns).select(F.col("id").alias("campaign_id"), "send_time",
+                                                      "recipients_list_id"), "known-campaigns")
+    return activity.join(known, "campaign_id", "inner").select(*ACTIVITY_SCHEMA.names, "send_time",
                                                               "recipients_list_id")
 
 
 def engaged_activity(activity: DataFrame, campaigns: DataFrame, months: int = ENGAGEMENT_MONTHS) -> DataFrame:
     """Activity rows on known campaigns by people engaged for that campaign."""
-    sends = campaign_sends(campaigns).where(F.col("send_index").isNotNull())
-    return (activity.join(sends, "campaign_id", "inner")
-            .join(last_click_months(activity).select("email_id", "last_index"), "email_id", "inner")
-            .where(is_engaged(months))
-            .select(*activity.columns))
+    sends = written(campaign_sends(campaigns).where(F.col("send_index").isNotNull()), "campaign-sends")
+    last = written(last_click_months(activity).select("email_id", "last_index"), "last-clicks")
+    return (activity.join(sends, "campaign_id", "inner").join(last, "email_id", "inner")
+            .where(is_engaged(months)).select(*ACTIVITY_SCHEMA.names))
 
 
 def engaged_audience_size(activity: DataFrame, campaigns: DataFrame,
@@ -118,17 +123,17 @@ def campaign_people(activity: DataFrame, campaigns: DataFrame, months: int = ENG
     distinct (campaign, step, person) aggregation, so one scan of activity
     feeds all of them.
     """
-    pairs = action_rows(activity).join(campaign_sends(campaigns), "campaign_id", "inner")
-    people = pairs.join(last_click_months(activity).select("email_id", "last_index"), "email_id", "left")
     engaged = F.coalesce(is_engaged(months), F.lit(False))
 
     def count_step(kind, only_engaged=False):
         cond = F.col("kind") == kind
         if only_engaged:
             cond = cond & engaged
-        return F.count(F.when(cond, F.col("email_id")))
+        return F.coalesce(F.sum(F.when(cond, F.col("people"))), F.lit(0))
 
-    return (people.groupBy("campaign_id")
+    return (_counts_by_last_click(action_rows(activity), activity)
+            .join(campaign_sends(campaigns), "campaign_id", "inner")
+            .groupBy("campaign_id")
             .agg(F.max((F.col("kind") == OPEN).cast("int")).cast("boolean").alias("has_open"),
                  F.max((F.col("kind") == CLICK).cast("int")).cast("boolean").alias("has_click"),
                  count_step(OPEN).alias("opens"),
@@ -139,6 +144,18 @@ def campaign_people(activity: DataFrame, campaigns: DataFrame, months: int = ENG
                  count_step(CLICK, True).alias("engaged_clicks")))
 
 
+def _counts_by_last_click(steps: DataFrame, activity: DataFrame) -> DataFrame:
+    """People and rows per (campaign, step, month of the person's last click).
+
+    ``steps`` has one row per (campaign, step, person).  A campaign keeps one row per
+    step and calendar month, so joining the campaigns afterwards has no hot key.
+    """
+    last = last_click_months(activity).select("email_id", "last_index")
+    rows = F.col("rows") if "rows" in steps.columns else F.lit(1)
+    return (steps.join(last, "email_id", "left").groupBy("campaign_id", "kind", "last_index")
+            .agg(F.count("email_id").alias("people"), F.sum(rows).alias("rows")))
+
+
 def response_latency(activity: DataFrame, campaigns: DataFrame, late_hours: float = 24 * 30,
                      accuracy: int = 10000) -> DataFrame:
     """How long after the send people first open and first click each known sent campaign.
@@ -155,9 +172,11 @@ def response_latency(activity: DataFrame, campaigns: DataFrame, late_hours: floa
     first = (activity.where(F.col("action").isin(OPEN, CLICK) & F.col("email_id").isNotNull()
                             & F.col("timestamp").isNotNull())
              .groupBy("campaign_id", "action", "email_id").agg(F.min("timestamp").alias("first_at")))
-    hours = (F.unix_micros(F.col("first_at").cast("timestamp"))
-             - F.unix_micros(F.col("send_time").cast("timestamp"))) / F.lit(3.6e9)
-    timed = first.join(sends, "campaign_id", "inner").select("campaign_id", "action", hours.alias("hours"))
+    # The salt spreads a hot campaign over tasks; its people are then aggregated before they meet.
+    salted = first.withColumn("salt", F.expr(f"pmod(xxhash64(email_id), {SALTS})"))
+    sends = sends.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    hours = F.expr("cast(cast(cast(first_at - send_time as interval second) as decimal(18, 6)) as double) / 3600")
+    timed = salted.join(sends, ["campaign_id", "salt"], "inner").select("campaign_id", "action", hours.alias("hours"))
     return (timed.groupBy(F.col("campaign_id").alias("id"), "action")
             .agg(F.count(F.lit(1)).alias("people"),
                  F.percentile_approx("hours", F.array(F.lit(0.5), F.lit(0.9)), accuracy).alias("_p"),
@@ -168,34 +187,42 @@ def response_latency(activity: DataFrame, campaigns: DataFrame, late_hours: floa
 
 def known_campaign_reach(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Distinct clickers and openers per known campaign; NULL where the action never occurs."""
-    pairs = (distinct_actions(activity).where(F.col("kind").isin(OPEN, CLICK))
-             .join(known_campaigns(campaigns).select(F.col("id").alias("campaign_id")), "campaign_id"))
-    return (pairs.groupBy(F.col("campaign_id").alias("id"))
-            .agg(F.max((F.col("kind") == CLICK).cast("int")).alias("_c"),
-                 F.max((F.col("kind") == OPEN).cast("int")).alias("_o"),
-                 F.count(F.when(F.col("kind") == CLICK, F.col("email_id"))).alias("clicks"),
-                 F.count(F.when(F.col("kind") == OPEN, F.col("email_id"))).alias("opens"))
+    reach = (distinct_actions(activity).where(F.col("kind").isin(OPEN, CLICK))
+             .groupBy(F.col("campaign_id").alias("id"))
+             .agg(F.max((F.col("kind") == CLICK).cast("int")).alias("_c"),
+                  F.max((F.col("kind") == OPEN).cast("int")).alias("_o"),
+                  F.count(F.when(F.col("kind") == CLICK, F.col("email_id"))).alias("clicks"),
+                  F.count(F.when(F.col("kind") == OPEN, F.col("email_id"))).alias("opens")))
+    return (reach.join(known_campaigns(campaigns).select("id"), "id")
             .select("id",
                     F.when(F.col("_c") == 1, F.col("clicks")).alias("clicks"),
                     F.when(F.col("_o") == 1, F.col("opens")).alias("opens")))
 
 
-def _engaged_pairs(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Distinct (campaign, click/open, person) of sent known campaigns with the person's last click."""
-    sends = campaign_sends(campaigns).where(F.col("send_index").isNotNull())
-    return (distinct_actions(activity)
-            .where(F.col("kind").isin(OPEN, CLICK) & F.col("email_id").isNotNull())
-            .join(sends, "campaign_id", "inner")
-            .join(last_click_months(activity).select("email_id", "last_index"), "email_id", "inner"))
+def reach_counts(steps: DataFrame, last: DataFrame) -> DataFrame:
+    """People per (campaign, click or open, month of their last click), from one row per (campaign, step, person)."""
+    return (steps.join(last, "email_id", "inner").groupBy("campaign_id", "kind", "last_index")
+            .agg(F.count(F.lit(1)).alias("people")))
+
+
+def _sent_reach(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``reach_counts`` of sent known campaigns, with the month of the send."""
+    steps = distinct_actions(activity).where(F.col("kind").isin(OPEN, CLICK) & F.col("email_id").isNotNull())
+    counts = reach_counts(steps, last_click_months(activity).select("email_id", "last_index"))
+    return counts.join(campaign_sends(campaigns).where(F.col("send_index").isNotNull()), "campaign_id", "inner")
+
+
+def engaged_totals(reach: DataFrame, months: int) -> DataFrame:
+    """Engaged clickers and openers per campaign from counts that have ``send_index``; NULL where there are none."""
+    return (reach.where(is_engaged(months)).groupBy(F.col("campaign_id").alias("id"))
+            .agg(F.sum(F.when(F.col("kind") == CLICK, F.col("people"))).alias("clicks"),
+                 F.sum(F.when(F.col("kind") == OPEN, F.col("people"))).alias("opens")))
 
 
 def engaged_campaign_reach(activity: DataFrame, campaigns: DataFrame,
                            months: int = ENGAGEMENT_MONTHS) -> DataFrame:
     """Distinct engaged clickers and openers per known campaign; NULL where there are none."""
-    return (_engaged_pairs(activity, campaigns).where(is_engaged(months))
-            .groupBy(F.col("campaign_id").alias("id"))
-            .agg(F.nullif(F.count_if(F.col("kind") == CLICK), F.lit(0)).alias("clicks"),
-                 F.nullif(F.count_if(F.col("kind") == OPEN), F.lit(0)).alias("opens")))
+    return engaged_totals(_sent_reach(activity, campaigns), months)
 
 
 def engaged_reach_sweep(activity: DataFrame, campaigns: DataFrame, max_months: int = 12) -> DataFrame:
@@ -206,12 +233,12 @@ def engaged_reach_sweep(activity: DataFrame, campaigns: DataFrame, max_months: i
     are running sums over a per-campaign array of at most ``max_months`` entries.
     """
     first_window = F.greatest(F.col("send_index") - F.col("last_index") + 1, F.lit(1))
-    per_window = (_engaged_pairs(activity, campaigns)
-                  .select("campaign_id", "kind", first_window.alias("w"))
+    per_window = (_sent_reach(activity, campaigns)
+                  .select("campaign_id", "kind", "people", first_window.alias("w"))
                   .where(F.col("w") <= max_months)
                   .groupBy("campaign_id", "w")
-                  .agg(F.count_if(F.col("kind") == CLICK).alias("c"),
-                       F.count_if(F.col("kind") == OPEN).alias("o")))
+                  .agg(F.sum(F.when(F.col("kind") == CLICK, F.col("people")).otherwise(0)).alias("c"),
+                       F.sum(F.when(F.col("kind") == OPEN, F.col("people")).otherwise(0)).alias("o")))
     hist = per_window.groupBy("campaign_id").agg(F.collect_list(F.struct("w", "c", "o")).alias("h"))
 
     def running(field):
@@ -385,44 +412,31 @@ FROM camp LEFT JOIN clicks
 GROUP BY camp.id
 """
 
+# Clickers and openers of each known campaign, all of them and the engaged ones.
 KNOWN_CAMPAIGN_REACH_SQL = """
-WITH c AS (SELECT id, count(DISTINCT email_id) AS n
-           FROM email_campaigns camp LEFT OUTER JOIN email_activity act ON camp.id = act.campaign_id
-           WHERE action = 'click' GROUP BY id),
-     o AS (SELECT id, count(DISTINCT email_id) AS n
-           FROM email_campaigns camp LEFT OUTER JOIN email_activity act ON camp.id = act.campaign_id
-           WHERE action = 'open' GROUP BY id)
-SELECT coalesce(c.id, o.id) AS id, c.n AS clicks, o.n AS opens
-FROM c FULL OUTER JOIN o ON c.id = o.id
+SELECT campaign_id AS id,
+       CASE WHEN bool_or(action = 'click') THEN count(DISTINCT email_id) FILTER (action = 'click') END AS clicks,
+       CASE WHEN bool_or(action = 'open') THEN count(DISTINCT email_id) FILTER (action = 'open') END AS opens
+FROM email_activity
+WHERE action IN ('click', 'open') AND campaign_id IN (SELECT id FROM email_campaigns)
+GROUP BY campaign_id
 """
 
-_ENGAGED_COUNT = """
-SELECT id, count(DISTINCT email_id) AS n
-FROM email_campaigns camp LEFT OUTER JOIN email_activity act ON camp.id = act.campaign_id
-WHERE action = '{action}' AND email_id IS NOT NULL AND camp.send_time IS NOT NULL AND """
-
-ENGAGED_CAMPAIGN_REACH_SQL = (
-    "WITH c AS (" + _ENGAGED_COUNT.format(action="click") + _ENGAGED_SUBQUERY.format(months=4)
-    + " GROUP BY id), o AS (" + _ENGAGED_COUNT.format(action="open") + _ENGAGED_SUBQUERY.format(months=4)
-    + """ GROUP BY id)
-SELECT coalesce(c.id, o.id) AS id, c.n AS clicks, o.n AS opens
-FROM c FULL OUTER JOIN o ON c.id = o.id""")
-
-_ALL_COUNT = """
-SELECT id, count(DISTINCT email_id) AS n
-FROM email_campaigns camp LEFT OUTER JOIN email_activity act ON camp.id = act.campaign_id
-WHERE action = '{action}' GROUP BY id"""
-
-ENGAGEMENT_GAP_SQL = (
-    "WITH c AS (" + _ALL_COUNT.format(action="click") + "), o AS (" + _ALL_COUNT.format(action="open")
-    + "), ec AS (" + _ENGAGED_COUNT.format(action="click") + _ENGAGED_SUBQUERY.format(months=4)
-    + " GROUP BY id), eo AS (" + _ENGAGED_COUNT.format(action="open") + _ENGAGED_SUBQUERY.format(months=4)
-    + """ GROUP BY id),
-     ids AS (SELECT id FROM c UNION SELECT id FROM o)
-SELECT ids.id,
-       CAST(c.n AS DOUBLE) / nullif(o.n, 0) - CAST(ec.n AS DOUBLE) / nullif(eo.n, 0) AS gap
-FROM ids LEFT JOIN c ON c.id = ids.id LEFT JOIN o ON o.id = ids.id
-     LEFT JOIN ec ON ec.id = ids.id LEFT JOIN eo ON eo.id = ids.id""")
+ENGAGED_CAMPAIGN_REACH_SQL = """
+WITH camp AS (SELECT DISTINCT id, send_time FROM email_campaigns WHERE send_time IS NOT NULL)
+SELECT camp.id,
+       nullif(count(DISTINCT act.email_id) FILTER (act.action = 'click'), 0) AS clicks,
+       nullif(count(DISTINCT act.email_id) FILTER (act.action = 'open'), 0) AS opens
+FROM camp, email_activity act
+WHERE act.campaign_id = camp.id AND act.action IN ('click', 'open') AND """ + _ENGAGED_SUBQUERY.format(months=4) + """
+GROUP BY camp.id
+"""
+
+ENGAGEMENT_GAP_SQL = "WITH everyone AS (" + KNOWN_CAMPAIGN_REACH_SQL + "), engaged AS (" + ENGAGED_CAMPAIGN_REACH_SQL + """)
+SELECT everyone.id, CAST(everyone.clicks AS DOUBLE) / nullif(everyone.opens, 0)
+                    - CAST(engaged.clicks AS DOUBLE) / engaged.opens AS gap
+FROM everyone LEFT JOIN engaged USING (id)
+"""
 
 PERSON_LAST_CLICK_MONTH_SQL = """
 SELECT email_id,
@@ -466,7 +480,7 @@ FROM camp LEFT JOIN s ON s.campaign_id = camp.id
 CAMPAIGN_CADENCE_SQL = (
     """WITH sends AS (SELECT DISTINCT id, recipients_list_id, send_time FROM email_campaigns
                    WHERE send_time IS NOT NULL),
-     ec AS (""" + _ENGAGED_COUNT.format(action="click") + _ENGAGED_SUBQUERY.format(months=4) + """ GROUP BY id)
+     ec AS (SELECT id, clicks AS n FROM (""" + ENGAGED_CAMPAIGN_REACH_SQL + """))
 SELECT sends.recipients_list_id AS list_id,
        CAST(year(sends.send_time) AS INTEGER) AS year,
        CAST(month(sends.send_time) AS INTEGER) AS month,

@@ -46,14 +46,12 @@ def member_duplicates(members: DataFrame) -> DataFrame:
 def unknown_campaigns(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaign ids found in activity but not in the campaign table, with their volume.
 
-    The anti join runs against the distinct campaign ids; adaptive execution
-    broadcasts them when they are small and otherwise splits skewed activity
-    partitions.  Counting is done in two steps, first per (campaign, person) and
-    then per campaign, so the distinct-people count needs no extra expansion.
+    Counting is done in two steps, first per (campaign, person) and then per
+    campaign, so the distinct-people count needs no extra expansion.  Known
+    campaigns leave last, when each campaign is one row.
     """
     known = campaigns.select(F.col("id").alias("campaign_id")).distinct()
-    orphan = activity.join(known, "campaign_id", "left_anti")
-    per_person = (orphan.groupBy("campaign_id", "email_id")
+    per_person = (activity.groupBy("campaign_id", "email_id")
                   .agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.col("action") == OPEN).alias("opens"),
                        F.count_if(F.col("action") == CLICK).alias("clicks"),
@@ -67,7 +65,8 @@ def unknown_campaigns(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
                  F.sum("clicks").alias("clicks"),
                  F.sum("bounces").alias("bounces"),
                  F.min("first_seen").alias("first_seen"),
-                 F.max("last_seen").alias("last_seen")))
+                 F.max("last_seen").alias("last_seen"))
+            .join(known, "campaign_id", "left_anti"))
 
 
 def address_variants(activity: DataFrame) -> DataFrame:

@@ -342,6 +342,6 @@ def campaign_features(spark: SparkSession, data_dir: str, cutoff=features.SEND_C
                                       threshold)
 
 
-def click_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engaged clickers and list click rate against reported clicks."""
-    return features.click_drivers(campaign_features(spark, data_dir))
+def click_drivers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Engaged clickers and list click rate against reported clicks; parameters as in ``campaign_features``."""
+    return features.click_drivers(campaign_features(spark, data_dir, **params))

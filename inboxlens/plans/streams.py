@@ -2,9 +2,9 @@
 
 Each job starts its streaming query with an ``availableNow`` trigger over the
 activity files in ``data_dir``, waits for it to finish, and reads the result.
-Progress and results live in a fresh folder below ``spark.checkpoint.dir``;
-long-running deployments call the ``inboxlens.streaming.reports`` functions
-with their own folders and a processing-time trigger instead.
+Progress and results live in ``work_dir``: a job called again with the same folder
+goes on where it stopped.  Without it, each call takes a fresh folder below
+``spark.checkpoint.dir``.  A micro-batch reads at most ``max_files`` files.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from inboxlens.streaming import reports
 from inboxlens.streaming.source import activity_stream
 
 COHORT_SINCE = "2016-10-01 00:00:00"
+#: Files of one micro-batch.
+MAX_FILES = 256
 
 
 def _run(queries) -> None:
@@ -25,54 +27,61 @@ def _run(queries) -> None:
         q.awaitTermination()
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity_stream(spark, table_path(data_dir, ACTIVITY))
+def _stream(spark: SparkSession, data_dir: str, max_files: int) -> DataFrame:
+    return activity_stream(spark, table_path(data_dir, ACTIVITY), max_files)
 
 
-def activity_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           max_files: int = MAX_FILES) -> DataFrame:
     """Land activity into a typed table exactly once; returns the landed table."""
-    work = fresh_work_dir(spark, "activity-ingest")
-    _run(reports.start_ingest(_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint"))
+    work = work_dir or fresh_work_dir(spark, "activity-ingest")
+    _run(reports.start_ingest(_stream(spark, data_dir, max_files), f"{work}/table", f"{work}/checkpoint"))
     return reports.read_ingested(spark, f"{work}/table")
 
 
-def campaign_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_funnel_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           max_files: int = MAX_FILES) -> DataFrame:
     """The campaign funnel maintained from streaming activity, late rows included."""
-    work = fresh_work_dir(spark, "campaign-funnel-stream")
-    _run(reports.start_campaign_funnel(_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint"))
+    work = work_dir or fresh_work_dir(spark, "campaign-funnel-stream")
+    _run(reports.start_campaign_funnel(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
     return reports.read_campaign_funnel(spark, f"{work}/out")
 
 
-def recipient_months_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipient_months_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                            max_files: int = MAX_FILES) -> DataFrame:
     """Person-months maintained from streaming activity."""
-    work = fresh_work_dir(spark, "recipient-months-stream")
-    _run(reports.start_recipient_months(_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint"))
+    work = work_dir or fresh_work_dir(spark, "recipient-months-stream")
+    _run(reports.start_recipient_months(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
     return reports.read_recipient_months(spark, f"{work}/out")
 
 
-def clicks_by_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def clicks_by_frequency_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                               max_files: int = MAX_FILES) -> DataFrame:
     """The clicks-by-frequency curve over streamed person-months."""
-    work = fresh_work_dir(spark, "clicks-by-frequency-stream")
-    _run(reports.start_recipient_months(_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint"))
+    work = work_dir or fresh_work_dir(spark, "clicks-by-frequency-stream")
+    _run(reports.start_recipient_months(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
     return reports.read_frequency_curve(spark, f"{work}/out")
 
 
-def active_cohort_stream(spark: SparkSession, data_dir: str, since=COHORT_SINCE) -> DataFrame:
+def active_cohort_stream(spark: SparkSession, data_dir: str, since=COHORT_SINCE, work_dir: str | None = None,
+                         max_files: int = MAX_FILES) -> DataFrame:
     """The active cohort grown from streaming activity, with each person's first qualifying time."""
-    work = fresh_work_dir(spark, "active-cohort-stream")
-    _run(reports.start_active_cohort(_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint", since))
+    work = work_dir or fresh_work_dir(spark, "active-cohort-stream")
+    _run(reports.start_active_cohort(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint", since))
     return reports.read_active_cohort(spark, f"{work}/out")
 
 
-def activity_duplicates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_duplicates_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                               max_files: int = MAX_FILES) -> DataFrame:
     """Repeated activity rows reported from the stream."""
-    work = fresh_work_dir(spark, "activity-duplicates-stream")
-    _run(reports.start_activity_duplicates(_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint"))
+    work = work_dir or fresh_work_dir(spark, "activity-duplicates-stream")
+    _run(reports.start_activity_duplicates(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
     return reports.read_activity_duplicates(spark, f"{work}/out")
 
 
-def engaged_reach_stream(spark: SparkSession, data_dir: str, months: int = 4) -> DataFrame:
+def engaged_reach_stream(spark: SparkSession, data_dir: str, months: int = 4, work_dir: str | None = None,
+                         max_files: int = MAX_FILES) -> DataFrame:
     """Engaged clickers and openers per known campaign from streaming activity."""
-    work = fresh_work_dir(spark, "engaged-reach-stream")
-    _run(reports.start_engaged_reach(_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint"))
+    work = work_dir or fresh_work_dir(spark, "engaged-reach-stream")
+    _run(reports.start_engaged_reach(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
     return reports.read_engaged_reach(spark, f"{work}/out", read_email_tables(spark, data_dir).campaigns, months)

@@ -6,7 +6,7 @@ import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -101,3 +101,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/inboxlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back.
+
+    A join can split the partitions of a hot key only where both sides are plain
+    shuffles of their rows.  An aggregated side is not, until it is a table.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

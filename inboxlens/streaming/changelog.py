@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
 SNAPSHOTS = "_snapshots"
@@ -34,49 +33,39 @@ def batch_writer(out_dir: str):
     return write_batch
 
 
-def _read_log(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame | None:
-    full = StructType(list(schema.fields)).add(BATCH, "long")
-    try:
-        log = spark.read.schema(full).parquet(out_dir)
-        log.limit(0).collect()
-    except AnalysisException:
-        return None
-    return log
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a changelog's folder when its stream starts: from then on a missing one is an error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def _newest_snapshot(spark: SparkSession, out_dir: str, schema: StructType):
-    """``(upto, rows)`` of the newest snapshot, or ``(None, None)`` when there is none."""
-    full = StructType(list(schema.fields)).add(UPTO, "long")
-    try:
-        snaps = spark.read.schema(full).parquet(f"{out_dir.rstrip('/')}/{SNAPSHOTS}")
-        upto = snaps.agg(F.max(UPTO)).first()[0]
-    except AnalysisException:
+    """``(upto, rows)`` of the newest snapshot whose write finished, or ``(None, None)`` when there is none."""
+    root = f"{out_dir.rstrip('/')}/{SNAPSHOTS}"
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{UPTO}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    finished = [int(mark.getPath().getParent().getName().partition("=")[2]) for mark in found or []]
+    if not finished:
         return None, None
-    if upto is None:
-        return None, None
-    return int(upto), snaps.where(F.col(UPTO) == F.lit(upto)).drop(UPTO)
+    return max(finished), spark.read.schema(schema).parquet(f"{root}/{UPTO}={max(finished)}")
 
 
 def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType,
                 upto: int | None = None) -> DataFrame:
-    """The newest version of every key in a changelog folder (empty if nothing was written).
+    """The newest version of every key in a changelog folder: empty before the first batch, an error if it is missing.
 
     With ``upto`` only batches up to that id count.
     """
     snap_upto, snapshot = _newest_snapshot(spark, out_dir, schema)
     if upto is not None and snap_upto is not None and snap_upto > upto:
         snap_upto, snapshot = None, None
-    log = _read_log(spark, out_dir, schema)
-    if log is not None:
-        if snap_upto is not None:
-            log = log.where(F.col(BATCH) > F.lit(snap_upto))
-        if upto is not None:
-            log = log.where(F.col(BATCH) <= F.lit(upto))
+    log = spark.read.schema(StructType(list(schema.fields)).add(BATCH, "long")).parquet(out_dir)
+    if snap_upto is not None:
+        log = log.where(F.col(BATCH) > F.lit(snap_upto))
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= F.lit(upto))
     if snapshot is not None:
-        base = snapshot.withColumn(BATCH, F.lit(snap_upto).cast("long"))
-        log = base if log is None else base.unionByName(log)
-    if log is None:
-        return spark.createDataFrame([], schema)
+        log = snapshot.withColumn(BATCH, F.lit(snap_upto).cast("long")).unionByName(log)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = (log.groupBy(*[F.col(k) for k in keys])
               .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")))

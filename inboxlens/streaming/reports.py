@@ -15,10 +15,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType, Tim
 
 from inboxlens.functions.dates import month_index, month_of, ntz, year_of
 from inboxlens.functions.metrics import CLICK, HARD_BOUNCE, OPEN, action_kind, ratio
-from inboxlens.operators.engagement import campaign_sends, is_engaged
+from inboxlens.operators.engagement import campaign_sends, engaged_totals, reach_counts
 from inboxlens.operators.frequency import frequency_curve
 from inboxlens.schemas import ACTIVITY, ACTIVITY_SCHEMA, DUPLICATE_CHECK_COLUMNS
-from inboxlens.streaming.changelog import batch_writer, compact_changelog, read_latest
+from inboxlens.streaming.changelog import batch_writer, compact_changelog, make_folder, read_latest
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -32,6 +32,7 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
 
 def _changelog(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool,
                processing_time: str | None, name: str) -> StreamingQuery:
+    make_folder(df.sparkSession, out_dir)
     writer = df.writeStream.queryName(name).outputMode("update").foreachBatch(batch_writer(out_dir))
     return _start(writer, checkpoint, available_now, processing_time)
 
@@ -168,8 +169,8 @@ _DUP_COLUMNS = DUPLICATE_CHECK_COLUMNS[ACTIVITY]
 
 def start_activity_duplicates(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                               processing_time: str | None = None) -> StreamingQuery:
-    """Count every distinct activity row as copies arrive, however far apart."""
-    counts = stream.groupBy(*_DUP_COLUMNS).agg(F.count(F.lit(1)).alias("dup_count"))
+    """Count copies of activity rows as they arrive, however far apart; only repeated rows are written."""
+    counts = stream.groupBy(*_DUP_COLUMNS).agg(F.count(F.lit(1)).alias("dup_count")).where("dup_count > 1")
     return _changelog(counts, out_dir, checkpoint, available_now, processing_time, "activity_duplicates")
 
 
@@ -213,10 +214,7 @@ def read_engaged_reach(spark: SparkSession, out_dir: str, campaigns: DataFrame,
     last = read_latest(spark, f"{out_dir}/last_click", ["email_id"], _LAST_CLICK_STATE)
     triples = spark.read.schema("campaign_id string, kind string, email_id string").parquet(f"{out_dir}/triples")
     sends = campaign_sends(campaigns).where(F.col("send_index").isNotNull())
-    return (triples.join(sends, "campaign_id").join(last, "email_id").where(is_engaged(months))
-            .groupBy(F.col("campaign_id").alias("id"))
-            .agg(F.nullif(F.count_if(F.col("kind") == CLICK), F.lit(0)).alias("clicks"),
-                 F.nullif(F.count_if(F.col("kind") == OPEN), F.lit(0)).alias("opens")))
+    return engaged_totals(reach_counts(triples, last).join(sends, "campaign_id"), months)
 
 
 __all__ = [
