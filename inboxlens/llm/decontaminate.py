@@ -74,6 +74,7 @@ class PassageIndex:
         self.ids = [i for i, _ in items]
         self.words = [words[a:b] for words, bounds in text_words(pc.utf8_lower(pa.array([t for _, t in items], pa.string())))
                       for a, b in zip(bounds[:-1], bounds[1:])]
+        self.bags = [set(w.tolist()) for w in self.words]
         self.tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         for window in WINDOWS:
             own = [k for k, w in enumerate(self.words) if len(w) and window_for(len(w)) == window]
@@ -108,6 +109,9 @@ class PassageIndex:
                     size = len(self.words[item])
                     most = int(EDITS * size)
                     first, last = max(int(bounds[text]), begin - most), min(int(bounds[text + 1]), begin + size + most)
+                    # Every word of the item that the passage lacks costs an edit.
+                    if len(self.bags[item].difference(words[first:last].tolist())) > most:
+                        continue
                     distance, end = passage_distance(self.words[item], words[first:last])
                     if distance <= most and distance < best:
                         found[text, item] = distance, first + end - int(bounds[text])
