@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     steps, which lets Spark split the partitions of a node with many edges.
     Returns ``node`` and ``root``.
     """
-    both = scratch.keep(edges.where("a != b").select("a", "b")
-                        .union(edges.where("a != b").select("b", "a")).distinct(), "edges")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = scratch.keep(edges.where("a != b").select(ways.alias("way")).select("way.a", "way.b").distinct(), "edges")
     labels = scratch.keep(both.groupBy(F.col("a").alias("node"))
                           .agg(F.min("b").alias("low"))
                           .select("node", F.least("node", "low").alias("root")), "labels-0")

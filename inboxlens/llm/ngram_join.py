@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
@@ -216,11 +216,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     classes = scratch.keep(signed.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n")),
                            "classes")
 
-    # First shingles that different sets share; both uses of `cold` read one shuffle.  Hot ones are shared anyway.
-    cold = signed.select("sig", F.explode(F.expr("slice(firsts, 1, cold)")).alias("token")).repartition("token")
-    common = cold.groupBy("token").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).where("low < high")
+    # First shingles that different sets share.  A cold one has few holders, so its window is small; hot ones are shared anyway.
+    cold = signed.select("sig", F.explode(F.expr("slice(firsts, 1, cold)")).alias("token"))
+    holders = Window.partitionBy("token")
+    common = cold.withColumns({"low": F.min("sig").over(holders), "high": F.max("sig").over(holders)}).where("low < high")
     hot = signed.select("sig", F.explode(F.expr("slice(firsts, cold + 1, size(firsts))")).alias("token"))
-    shared = cold.join(common, "token", "left_semi").select("sig", "token").unionByName(hot)
+    shared = common.select("sig", "token").unionByName(hot)
 
     # Sets that share enough of them.  Of the sets with a shingle, the one that shares most is the hub.
     held = scratch.keep(shared.groupBy("sig").agg(F.collect_set("token").alias("tokens")).join(classes, "sig")
