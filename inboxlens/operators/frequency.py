@@ -76,8 +76,13 @@ def active_clicks_by_frequency(activity: DataFrame, since) -> DataFrame:
 
 def compare_frequency(activity: DataFrame, since) -> DataFrame:
     """Both curves side by side: everyone, and people active after ``since``."""
+    return compare_curves(recipient_months(activity), activity, since)
+
+
+def compare_curves(person_months: DataFrame, activity: DataFrame, since) -> DataFrame:
+    """The frequency curve of ``person_months`` beside the one of people active after ``since``."""
     cohort = active_cohort(activity, since).withColumn("_active", F.lit(True))
-    months = recipient_months(activity).join(cohort, "email_id", "left")
+    months = person_months.join(cohort, "email_id", "left")
     active_clicks = F.when(F.col("_active"), F.col("clicks"))
     return (months.groupBy("campaigns")
             .agg(F.avg("clicks").alias("avg_clicks"),

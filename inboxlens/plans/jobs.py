@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.operators import cohorts, engagement, features, frequency, funnel, lists, quality
+from inboxlens.operators import audience, cohorts, deliveries, engagement, features, frequency, funnel, lists, quality
 from inboxlens.session import fresh_work_dir
-from inboxlens.sources import read_email_tables, register_views, write_typed_tables
+from inboxlens.sources import read_email_tables, read_sends, register_views, write_typed_tables
 
 FUNNEL_COHORT_SINCE = "2016-10-01 00:00:00"
 FREQUENCY_COHORT_SINCE = "2016-09-01 00:00:00"
@@ -345,3 +345,42 @@ def campaign_features(spark: SparkSession, data_dir: str, cutoff=features.SEND_C
 def click_drivers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Engaged clickers and list click rate against reported clicks; parameters as in ``campaign_features``."""
     return features.click_drivers(campaign_features(spark, data_dir, **params))
+
+
+# --- deliveries, audiences and subjects -----------------------------------------------------
+
+def delivered_campaign_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery, open and click rates of each campaign over the people it reached."""
+    return deliveries.delivered_campaign_rates(read_sends(spark, data_dir), _tables(spark, data_dir).activity)
+
+
+def clicks_by_campaigns_received(spark: SparkSession, data_dir: str, since=FREQUENCY_COHORT_SINCE) -> DataFrame:
+    """Mean clicks per person-month by the number of campaigns delivered in it."""
+    return deliveries.clicks_by_campaigns_received(read_sends(spark, data_dir), _tables(spark, data_dir).activity, since)
+
+
+def unanswered_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns each recipient got since the last open or click."""
+    return deliveries.unanswered_campaigns(read_sends(spark, data_dir), _tables(spark, data_dir).activity)
+
+
+def mailing_audience(spark: SparkSession, data_dir: str, since=FUNNEL_COHORT_SINCE) -> DataFrame:
+    """Members to mail next, with the dormant ones marked."""
+    t = _tables(spark, data_dir)
+    return audience.mailing_audience(t.members, t.activity, since)
+
+
+def member_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' own activity on their list beside the provider's rates."""
+    t = _tables(spark, data_dir)
+    return audience.member_engagement(t.members, t.activity)
+
+
+def click_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long people keep clicking after the month of their first click."""
+    return audience.click_retention(_tables(spark, data_dir).activity)
+
+
+def subject_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rates of campaigns with and without each subject word."""
+    return audience.subject_words(_tables(spark, data_dir).campaigns)

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 ACTIVITY = "email_activity"
 CAMPAIGNS = "email_campaigns"
 MEMBERS = "email_lists"
+SENDS = "email_sends"
 
 
 def _schema(*fields):
@@ -68,6 +69,14 @@ MEMBERS_SCHEMA = _schema(
     ("timestamp_signup", TimestampNTZType()),
 )
 
+# One delivery of one campaign to one recipient; no key.
+SENDS_SCHEMA = _schema(
+    ("campaign_id", StringType()),
+    ("email_id", StringType()),
+    ("list_id", StringType()),
+    ("delivered_at", TimestampNTZType()),
+)
+
 SCHEMAS = {
     ACTIVITY: ACTIVITY_SCHEMA,
     CAMPAIGNS: CAMPAIGNS_SCHEMA,

@@ -6,6 +6,7 @@ from inboxlens.sources.tables import (
     conform,
     read_email_tables,
     read_jdbc_table,
+    read_sends,
     read_table,
     register_views,
     table_path,
@@ -18,6 +19,7 @@ __all__ = [
     "conform",
     "read_email_tables",
     "read_jdbc_table",
+    "read_sends",
     "read_table",
     "register_views",
     "table_path",

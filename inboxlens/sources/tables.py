@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from inboxlens.schemas import ACTIVITY, CAMPAIGNS, MEMBERS, SCHEMAS
+from inboxlens.schemas import ACTIVITY, CAMPAIGNS, MEMBERS, SCHEMAS, SENDS, SENDS_SCHEMA
 
 
 class MissingColumnsError(ValueError):
@@ -92,6 +92,11 @@ def read_email_tables(spark: SparkSession, data_dir: str) -> EmailTables:
     )
 
 
+def read_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``email_sends``, the deliveries, from a folder."""
+    return read_table(spark, table_path(data_dir, SENDS), SENDS_SCHEMA)
+
+
 def register_views(tables: EmailTables) -> None:
     """Expose the typed tables as temporary views named after the tables."""
     tables.activity.createOrReplaceTempView(ACTIVITY)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from inboxlens.schemas import SCHEMAS
+from inboxlens.schemas import SCHEMAS, SENDS
 
 
 def data_root() -> str:
@@ -50,7 +50,7 @@ def duck_connection(data_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, SENDS):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
