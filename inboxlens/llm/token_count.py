@@ -91,8 +91,9 @@ def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
             words, tokens = [], []
             for text in batch.column(1):
                 parts = (text.as_py() or "").split()
-                for word in set(parts) - known.keys():
-                    known[word] = automaton.count(b" " + word.encode())
+                for word in set(parts):
+                    if word not in known:
+                        known[word] = automaton.count(b" " + word.encode())
                 words.append(len(parts))
                 tokens.append(sum(map(known.__getitem__, parts)))
                 if len(known) > WORDS_HELD:
