@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.operators import audience, cohorts, deliveries, engagement, features, frequency, funnel, lists, quality
+from inboxlens.operators import (audience, cleaning, cohorts, deliveries, engagement, features, frequency, funnel, lists,
+                                 quality)
+from inboxlens.schemas import ACTIVITY, CAMPAIGNS, MEMBERS
 from inboxlens.session import fresh_work_dir
 from inboxlens.sources import read_email_tables, read_sends, register_views, write_typed_tables
 
@@ -32,6 +34,17 @@ def load_email_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_typed_tables(spark, data_dir, out_dir or fresh_work_dir(spark, "typed-tables"))
 
 
+def clean_email_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three tables without repeated rows, old member snapshots and unusable activity; report the rows.
+
+    Unusable activity, without a person or a time, gets a table of its own.  Without
+    ``out_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
+    """
+    t = _tables(spark, data_dir)
+    return cleaning.clean_tables({ACTIVITY: t.activity, CAMPAIGNS: t.campaigns, MEMBERS: t.members},
+                                 out_dir or fresh_work_dir(spark, "clean-tables"))
+
+
 def run_sql(spark: SparkSession, data_dir: str, text: str, params: dict | None = None) -> DataFrame:
     """Run a SQL statement over the three typed tables, exposed as views under their own names.
 
