@@ -1,65 +1,95 @@
-"""Removal of repeated passages: runs of three lines that occurred earlier in the corpus."""
+"""Removal of repeated passages: runs of lines or sentences that occurred earlier in the corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.scratch import Scratch, free_name, read_table
 
 
+#: Lines of more words are cut at sentence ends; one or two units of more words together are a passage of their own.
+LONG = 50
+_SENTENCE_END = r"(?<=[.!?\u3002\uFF01\uFF1F]\s)(?=\S)"
+
+
+def _n_words(text: Column) -> Column:
+    return F.size(F.split(F.trim(text), r"\s+"))
+
+
+def _units(text: Column) -> Column:
+    """Lines of a text in order, long ones by sentence, as ``line`` number and ``text``."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, at: F.transform(
+        F.when(_n_words(line) > LONG, F.split(line, _SENTENCE_END)).otherwise(F.array(line)),
+        lambda part: F.struct(at.alias("line"), part.alias("text")))))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Line spans that repeat an earlier passage, as ``doc_id``, ``text_key`` and ``spans``.
+    """Spans that repeat an earlier passage, as ``doc_id``, ``text_key`` and ``spans``.
 
-    Every three consecutive non-blank lines of a text form a window.  Of equal
-    windows the one with the smallest (doc_id, text hash, position) stays; all
-    later ones are covered.  ``spans`` lists the first and last line of each.
+    Units are non-blank lines, and the sentences of lines of over 50 words.  A
+    window is every run of three units, every run of one or two with over 50 words,
+    and the whole of a text with fewer than three.  Of equal windows the one with
+    the smallest (doc_id, text hash, position) stays; all later ones are covered.
+    ``spans`` lists the first and last unit of each, and the lines they stand in.
     """
     scratch = Scratch(docs.sparkSession, "lines")
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line"))),
-                     lambda x: F.trim(x["line"]) != "")
-    cut = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
-           .where(F.size("lines") >= 3).withColumn("n", F.size("lines") - 2))
-    zipped = F.arrays_zip(F.slice("lines", F.lit(1), F.col("n")).alias("a"), F.slice("lines", F.lit(2), F.col("n")).alias("b"),
-                          F.slice("lines", F.lit(3), F.col("n")).alias("c"))
-    rows = cut.select("doc_id", "text_key", F.explode(F.transform(zipped, lambda w: F.struct(
-        F.xxhash64(w["a"]["line"], w["b"]["line"], w["c"]["line"]).alias("window"),
-        w["a"]["at"].alias("first"), w["c"]["at"].alias("last")))).alias("w"))
+    units = F.filter(F.transform(_units(F.col("text")), lambda u, at: F.struct(
+        at.alias("at"), u["line"].alias("line"), F.xxhash64(F.trim(u["text"])).alias("hash"),
+        F.when(F.trim(u["text"]) != "", _n_words(u["text"])).alias("words"))), lambda u: u["words"].isNotNull())
+    cut = docs.select("doc_id", F.xxhash64("text").alias("text_key"), units.alias("units")).withColumn("n", F.size("units"))
+    zipped = F.arrays_zip(F.col("units").alias("a"), F.slice("units", F.lit(2), F.col("n")).alias("b"),
+                          F.slice("units", F.lit(3), F.col("n")).alias("c"))
+
+    def window(*run: Column) -> Column:
+        return F.struct(F.xxhash64(*[u["hash"] for u in run]).alias("window"), run[0]["at"].alias("first"), run[-1]["at"].alias("last"),
+                        run[0]["line"].alias("top"), run[-1]["line"].alias("bottom"))
+
+    found = F.flatten(F.transform(zipped, lambda w: F.array_compact(F.array(
+        F.when((w["a"]["words"] > LONG) | (F.col("n") == 1), window(w["a"])),
+        F.when((w["a"]["words"] + w["b"]["words"] > LONG) | ((F.col("n") == 2) & w["b"].isNotNull()), window(w["a"], w["b"])),
+        F.when(w["c"].isNotNull(), window(w["a"], w["b"], w["c"]))))))
+    rows = cut.where("n > 0").select("doc_id", "text_key", F.explode(found).alias("w"))
     windows = scratch.keep(rows.select("doc_id", "text_key", "w.*"), "windows")
     place = F.struct("doc_id", "text_key", "first")
     earliest = scratch.keep(windows.groupBy("window").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
                             .where("kept != latest").select("window", "kept"), "earliest")
     later = windows.join(earliest, "window").where(place != F.col("kept"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last", "top", "bottom")).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut out of ``text``.
 
-    The windows' covered lines are merged, so a long repeated passage goes as a
+    The windows' covered units are merged, so a long repeated passage goes as a
     whole.  At least one copy of every line stays somewhere in the corpus, and a
     text without repeats stays as it is, byte for byte.  All columns of ``docs``
-    are kept; ``lines_removed`` is added (replacing a column of that name).  Null
-    and empty texts, and texts of fewer than three lines, stay unchanged.  Rows
+    are kept; ``lines_removed`` is added (replacing a column of that name) and
+    counts the lines that went or lost sentences.  Null and blank texts stay
+    unchanged; a later copy of a text of one or two lines becomes empty.  Rows
     that repeat both doc_id and text count as one document and are treated alike.
     An empty table gives an empty result.
     """
     found = repeated_lines(docs)
-    spans, key, own = (free_name(docs, n) for n in ("spans", "text_key", "found_id"))
-    found = found.select(F.col("doc_id").alias(own), F.col("text_key").alias(key), F.col("spans").alias(spans))
+    covered, count, key, own = (free_name(docs, n) for n in ("covered", "line_count", "text_key", "found_id"))
+
+    def all_between(first: str, last: str) -> Column:
+        return F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s[first], s[last]))))
+
+    found = found.select(F.col("doc_id").alias(own), F.col("text_key").alias(key), all_between("first", "last").alias(covered),
+                         F.size(all_between("top", "bottom")).alias(count))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found[own]) & (F.xxhash64(docs["text"]) == found[key]), "left")
-    lines = F.split("text", "\n")
-    covered = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"]))))
-    marked = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line.alias("line")))
-    flags = free_name(docs, "covered")
-    joined = joined.withColumn(flags, F.map_from_arrays(covered, F.transform(covered, lambda _: F.lit(True))))
-    left = F.filter(marked, lambda x: F.try_element_at(F.col(flags), x["at"]).isNull())
-    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda x: x["line"]), "\n"))
+    marked = F.transform(_units(F.col("text")), lambda u, at: F.struct(at.alias("at"), u["line"].alias("line"), u["text"].alias("text")))
+    left = F.filter(marked, lambda u: ~F.array_contains(F.col(covered), u["at"]))
+    # A unit begins a new line unless the one left before it stood in the same line.
+    pairs = F.arrays_zip(left.alias("unit"), F.concat(F.array(F.lit(-1)), F.transform(left, lambda u: u["line"])).alias("before"))
+    whole = F.array_join(F.transform(F.filter(pairs, lambda p: p["unit"].isNotNull()), lambda p: F.concat(
+        F.when(p["before"].isin(-1, p["unit"]["line"]), "").otherwise("\n"), p["unit"]["text"])), "")
+    text = F.when(F.col(covered).isNull(), F.col("text")).otherwise(whole)
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.coalesce(F.size(covered), F.lit(0)).alias("lines_removed"))
+    return joined.select(*columns, F.coalesce(count, F.lit(0)).alias("lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document, without the passages of three or more lines that an earlier document has."""
+    """Every document, without the passages that an earlier document has."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -14,10 +14,11 @@ def cut(rows: list[tuple[int, str | None]]) -> list[tuple[int, str | None, int]]
         lines = (text or "").split("\n")
         full = [i for i, line in enumerate(lines) if line.strip(" ")]
         gone: set[int] = set()
-        for a, b, c in zip(full, full[1:], full[2:]):
-            window = lines[a], lines[b], lines[c]
+        size = min(3, len(full))
+        for run in zip(*(full[k:] for k in range(size))):
+            window = tuple(lines[i] for i in run)
             if window in seen:
-                gone |= set(range(a, c + 1))
+                gone |= set(range(run[0], run[-1] + 1))
             seen.add(window)
         out.append((doc, "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(gone)))
     return out
@@ -39,3 +40,14 @@ def test_repeated_rows_are_treated_alike_and_one_text_survives(spark):
     assert len(got) == 3 and any(r["text"] == "a\nb\nc" for r in got)
     assert len({tuple(r) for r in got if r["doc_id"] == 1}) == 1
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_passages_go_whatever_their_lines(spark):
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
+    one, three = say("One", 60), " ".join(say(name, 20) for name in ("Red", "Green", "Blue"))
+    two = say("Left", 30) + "\n" + say("Right", 30)
+    rows = [(1, f"a\n{one}\nb"), (2, f"c\n{one}\nd"), (3, f"e\n{three}\nf"), (4, f"g\n{three} {say('More', 9)}\nh"),
+            (5, f"i\n{two}\nj"), (6, f"k\n{two}\nl"), (7, "short\ntext"), (8, "short\ntext"), (9, "short\nother")]
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {d: (t, 0) for d, t in rows} | {
+        2: ("c\nd", 1), 4: (f"g\n{say('More', 9)}\nh", 1), 6: ("k\nl", 2), 8: ("", 2)}
