@@ -14,7 +14,8 @@ _SENTENCE_END = r"(?<=[.!?\u3002\uFF01\uFF1F]\s)(?=\S)"
 
 
 def _n_words(text: Column) -> Column:
-    return F.size(F.split(F.trim(text), r"\s+"))
+    spaces = F.length(F.trim(text)) - F.length(F.replace(F.trim(text), F.lit(" "), F.lit("")))
+    return F.when(text.contains("  ") | text.contains("\t"), F.size(F.split(F.trim(text), r"\s+"))).otherwise(spaces + 1)
 
 
 def _units(text: Column) -> Column:
@@ -49,7 +50,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.when((w["a"]["words"] > LONG) | (F.col("n") == 1), window(w["a"])),
         F.when((w["a"]["words"] + w["b"]["words"] > LONG) | ((F.col("n") == 2) & w["b"].isNotNull()), window(w["a"], w["b"])),
         F.when(w["c"].isNotNull(), window(w["a"], w["b"], w["c"]))))))
-    rows = cut.where("n > 0").select("doc_id", "text_key", F.explode(found).alias("w"))
+    rows = cut.select("doc_id", "text_key", F.explode(found).alias("w"))
     windows = scratch.keep(rows.select("doc_id", "text_key", "w.*"), "windows")
     place = F.struct("doc_id", "text_key", "first")
     earliest = scratch.keep(windows.groupBy("window").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
@@ -82,9 +83,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     marked = F.transform(_units(F.col("text")), lambda u, at: F.struct(at.alias("at"), u["line"].alias("line"), u["text"].alias("text")))
     left = F.filter(marked, lambda u: ~F.array_contains(F.col(covered), u["at"]))
     # A unit begins a new line unless the one left before it stood in the same line.
-    pairs = F.arrays_zip(left.alias("unit"), F.concat(F.array(F.lit(-1)), F.transform(left, lambda u: u["line"])).alias("before"))
-    whole = F.array_join(F.transform(F.filter(pairs, lambda p: p["unit"].isNotNull()), lambda p: F.concat(
-        F.when(p["before"].isin(-1, p["unit"]["line"]), "").otherwise("\n"), p["unit"]["text"])), "")
+    whole = F.transform(F.array(left), lambda kept: F.array_join(F.zip_with(
+        kept, F.concat(F.array(F.lit(-1)), F.transform(kept, lambda u: u["line"])),
+        lambda u, before: F.concat(F.when(before.isin(-1, u["line"]), "").otherwise("\n"), u["text"])), ""))[0]
     text = F.when(F.col(covered).isNull(), F.col("text")).otherwise(whole)
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, F.coalesce(count, F.lit(0)).alias("lines_removed"))
