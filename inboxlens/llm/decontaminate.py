@@ -1,15 +1,16 @@
 """Search for benchmark passages in documents, also with some words changed.
 
-A random walk over the words of a window (the CGK embedding) turns a small edit
-distance into a small Hamming distance.  Windows are therefore compared by a few
-sampled places of the walk, under several walks; each hit is confirmed by the
+An item with at most k words changed, missing or added, cut into k + 1 pieces, has
+at least one piece left as it was.  Texts are therefore searched for the pieces at
+every word, which misses no passage within the limit; each hit is confirmed by the
 exact edit distance between the benchmark item and the passage.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,41 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.scratch import read_table
-from inboxlens.llm.shingles import mix, text_words
+from inboxlens.llm.shingles import text_words
 
-#: Words of a window by the size of the item; windows of a text start every third of that.
-WINDOWS = (3, 6, 12, 24)
-#: Independent walks, and sampled places of each walk.
-WALKS, PLACES = 5, 4
 #: An item counts as found with at most this share of its words changed, missing or added.
 EDITS = 0.2
+#: Items of fewer words are no passage.
+SHORTEST = 3
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 50_000
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def window_for(size: int) -> int:
-    """The window for an item of so many words: every start in a text's grid must fit into the item."""
-    return max((w for w in WINDOWS if w + w // 3 - 1 <= size), default=0)
 
+def most_edits(size: int) -> int:
+    """Edits that an item of so many words may have."""
+    return int(EDITS * size)
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
-    """A 64-bit key of the sampled places of one random walk from each start.
 
-    At every step the walk notes its word and moves on, or stays, by a random bit
-    that depends on the step and the word alone.  Past the window it notes nothing,
-    so equal windows have equal keys whatever follows them.
-    """
-    steps = window + window // 3
-    noted = {steps * (2 * k + 1) // (2 * PLACES) for k in range(PLACES)}
-    ends = np.minimum(starts + window, len(words))
-    at, key = starts.copy(), np.full(len(starts), walk + 1, dtype=np.uint64)
-    for step in range(steps):
-        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-        if step in noted:
-            key = mix(key ^ word)
-        odd = np.uint64((0x9E3779B97F4A7C15 * (2 * (step + 64 * walk) + 1)) & 0xFFFFFFFFFFFFFFFF)
-        at += ((word * odd) >> np.uint64(63)).astype(np.int64)
-    return key
+def run_keys(words: np.ndarray, widths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each width, from small to large, a 64-bit key of the run of so many words from every word."""
+    keys, done = words, 1
+    for width in sorted(widths):
+        for done in range(done + 1, width + 1):
+            keys = keys[:-1] * _FACTOR + words[done - 1:]
+        yield width, keys
 
 
 def passage_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -68,46 +58,46 @@ def passage_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class PassageIndex:
-    """Keys of all windows of the benchmark items."""
+    """Keys of the pieces of all benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]]):
         self.ids = [i for i, _ in items]
         self.words = [words[a:b] for words, bounds in text_words(pc.utf8_lower(pa.array([t for _, t in items], pa.string())))
                       for a, b in zip(bounds[:-1], bounds[1:])]
         self.bags = [set(w.tolist()) for w in self.words]
-        self.tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for window in WINDOWS:
-            own = [k for k, w in enumerate(self.words) if len(w) and window_for(len(w)) == window]
-            for walk in range(WALKS if own else 0):
-                keys, which, offset = [], [], []
-                for k in own:
-                    starts = np.arange(len(self.words[k]) - window + 1)
-                    keys.append(walk_keys(self.words[k], starts, window, walk))
-                    which.append(np.full(len(starts), k))
-                    offset.append(starts)
-                order = np.argsort(np.concatenate(keys), kind="stable")
-                self.tables[window, walk] = tuple(np.concatenate(x)[order] for x in (keys, which, offset))
+        pieces: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        for k, words in enumerate(self.words):
+            count = most_edits(len(words)) + 1
+            cuts = [len(words) * i // count for i in range(count + 1)] if len(words) >= SHORTEST else []
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                (_, key), = run_keys(words[first:last], [last - first])
+                pieces[last - first].append((int(key[0]), k, first))
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+        for width, rows in pieces.items():
+            rows.sort()
+            keys = np.array([key for key, _, _ in rows], dtype=np.uint64)
+            known = np.zeros(1 << 22, dtype=bool)
+            known[keys >> np.uint64(42)] = True
+            self.tables[width] = keys, np.array([k for _, k, _ in rows]), np.array([first for _, _, first in rows]), known
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """Edit distance and last word of each (text, item) found in texts that lie one after another."""
-        tried: set[tuple[int, int]] = set()
+        tried: set[tuple[int, int, int]] = set()
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        if not len(words):
-            return found
-        for (window, walk), (keys, which, offset) in self.tables.items():
-            starts = np.arange(0, len(words), window // 3)
-            own = walk_keys(words, starts, window, walk)
-            low = np.searchsorted(keys, own)
-            for s in np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own):
+        for width, own in run_keys(words, self.tables):
+            keys, which, offset, known = self.tables[width]
+            starts = np.flatnonzero(known[own >> np.uint64(42)])
+            low, high = (np.searchsorted(keys, own[starts], side=side) for side in ("left", "right"))
+            for s in np.flatnonzero(low < high):
                 text = int(np.searchsorted(bounds, starts[s], side="right")) - 1
-                for k in range(int(low[s]), int(np.searchsorted(keys, own[s], side="right"))):
+                for k in range(int(low[s]), int(high[s])):
                     item, begin = int(which[k]), int(starts[s] - offset[k])
                     best = found.get((text, item), (len(words), 0))[0]
-                    if not best or (item, begin) in tried:
+                    if not best or (text, item, begin) in tried:
                         continue
-                    tried.add((item, begin))
+                    tried.add((text, item, begin))
                     size = len(self.words[item])
-                    most = int(EDITS * size)
+                    most = most_edits(size)
                     first, last = max(int(bounds[text]), begin - most), min(int(bounds[text + 1]), begin + size + most)
                     # Every word of the item that the passage lacks costs an edit.
                     if len(self.bags[item].difference(words[first:last].tolist())) > most:

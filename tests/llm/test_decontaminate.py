@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
-from inboxlens.llm.decontaminate import benchmark_passages, passage_distance, without_passages
+from inboxlens.llm.decontaminate import PassageIndex, benchmark_passages, passage_distance, without_passages
 
 import numpy as np
+import pyarrow as pa
+
+from inboxlens.llm.shingles import text_words
 
 
 def test_passage_distance():
@@ -40,3 +43,19 @@ def test_planted_passages(spark):
     kept = without_passages(table, benchmark)
     assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == {d for d, _, _ in docs} - {d for d, _ in got}
     assert benchmark_passages(table, benchmark.limit(0)).count() == 0 and benchmark_passages(table.limit(0), benchmark).count() == 0
+
+
+def test_every_length_is_found_with_a_fifth_of_its_words_edited():
+    rng = random.Random(3)
+    say = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    for size in range(3, 61):
+        items = [say(size) for _ in range(20)]
+        texts = []
+        for item in items:
+            changed = list(item)
+            for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+                changed[at:at + 1] = rng.choice([["other"], [], [item[at], "more"]])
+            texts.append(" ".join(say(rng.randrange(40)) + changed + say(40)))
+        index = PassageIndex([(i, " ".join(t)) for i, t in enumerate(items)])
+        (words, bounds), = text_words(pa.array(texts))
+        assert {(i, i) for i in range(20)} <= index.search(words, bounds).keys(), size
