@@ -10,7 +10,7 @@ from inboxlens.llm.scratch import Scratch, free_name, read_table
 
 #: Lines of more words are cut at sentence ends; one or two units of more words together are a passage of their own.
 LONG = 50
-_SENTENCE_END = r"(?<=[.!?\u3002\uFF01\uFF1F]\s)(?=\S)"
+_SENTENCE_END = " (?<=[.!?] )"
 
 
 def _n_words(text: Column) -> Column:
@@ -85,7 +85,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     # A unit begins a new line unless the one left before it stood in the same line.
     whole = F.transform(F.array(left), lambda kept: F.array_join(F.zip_with(
         kept, F.concat(F.array(F.lit(-1)), F.transform(kept, lambda u: u["line"])),
-        lambda u, before: F.concat(F.when(before.isin(-1, u["line"]), "").otherwise("\n"), u["text"])), ""))[0]
+        lambda u, before: F.concat(F.when(before == -1, "").when(before == u["line"], " ").otherwise("\n"), u["text"])), ""))[0]
     text = F.when(F.col(covered).isNull(), F.col("text")).otherwise(whole)
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, F.coalesce(count, F.lit(0)).alias("lines_removed"))
