@@ -1,6 +1,6 @@
 """License notices in documents, found by how well known notices help to compress a text.
 
-A sentence that speaks of licenses is compressed alone and once with each notice
+A sentence or title that speaks of licenses, also one wrapped over lines, is compressed alone and once with each notice
 as a raw zstandard dictionary.  The notices that save most are compared with the
 sentence word by word; the first whose differences leave its meaning alone wins.
 """
@@ -37,35 +37,52 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "cc by-nc 4.0"),
     ("CC0-1.0", "Released under CC0 1.0 Universal.", "cc0 1.0"),
 )
+#: Titles and tags, which count only if all their words follow each other.
+TITLES = (
+    ("MIT", "MIT License"), ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"),
+    *((f"{short}-{n}.0", f"GNU {kind}General Public License{how}{n}{end}") for short, kind, numbers in
+      (("GPL", "", "23"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")) for n in numbers
+      for how, end in ((", version ", ""), (" v", ""), (" v", ".0"))),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    *((name, f"SPDX-License-Identifier: {name}{end}") for name in dict.fromkeys(n[0] for n in NOTICES)
+      for end in (("", "-only", "-or-later") if "GPL" in name else ("",))),
+)
+_FORMS = NOTICES + tuple((name, text, "") for name, text in TITLES)
 #: Only sentences with one of these are compressed.
-CUES = re.compile(r"licen[sc]e|permission is hereby|released under|public domain", re.IGNORECASE)
+CUES = re.compile(r"licen[sc]e|permission[\s#*/;%>-]+is[\s#*/;%>-]+hereby|released[\s#*/;%>-]+under|public[\s#*/;%>-]+domain", re.IGNORECASE)
+#: A notice may be wrapped over so many lines.
+WRAPPED = 4
 #: At most this share of a notice's words may be missing from the sentence.
 MISSING = 0.4
 
-_SENTENCES = re.compile(r"\n+|(?<=[.!?])\s+(?=[A-Z])")
+_SENTENCES = re.compile(r"(?<=[.!?])[^\S\n]+(?=[A-Z])")
+_MARGIN = re.compile(r"^[\s#*/;%>-]+")
 _WORDS = re.compile(r"[\w.-]*\w")
 
 
 @lru_cache(maxsize=1)
 def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
     def with_notice(text: str) -> zstandard.ZstdCompressor:
-        content = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        content = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=9, dict_data=content, write_checksum=False)
-    return zstandard.ZstdCompressor(level=9, write_checksum=False), [with_notice(n[1]) for n in NOTICES]
+    return zstandard.ZstdCompressor(level=9, write_checksum=False), [with_notice(n[1]) for n in _FORMS]
 
 
 def match_notice(block: str) -> tuple[str, float, list[str]] | None:
     """License of a sentence, the share of its size that the notice saves, and the wording differences."""
     alone, helped = _compressors()
-    raw = block.encode()
+    raw = block.lower().encode()
     size = len(alone.compress(raw))
     saved = sorted(((size - len(c.compress(raw))) / size, -k) for k, c in enumerate(helped))
     words = [w.lower() for w in _WORDS.findall(block)]
     for share, k in reversed(saved):
-        name, text, keys = NOTICES[-k]
+        name, text, keys = _FORMS[-k]
         if share <= 0:
             break
         usual = [w.lower() for w in _WORDS.findall(text)]
+        if not keys and f" {' '.join(usual)} " not in f" {' '.join(words)} ":
+            continue
         changes = [(op, usual[a:b], words[c:d]) for op, a, b, c, d in
                    difflib.SequenceMatcher(None, usual, words, autojunk=False).get_opcodes() if op != "equal"]
         gone = sum(len(old) for _, old, _ in changes)
@@ -74,11 +91,39 @@ def match_notice(block: str) -> tuple[str, float, list[str]] | None:
     return None
 
 
+def notices(text: str) -> Iterator[tuple[str, tuple[str, float, list[str]]]]:
+    """Every notice of a text, in order, with what ``match_notice`` says of it.
+
+    Sentences within one line come first; lines without a notice of their own are then joined
+    with the next ones, up to a blank line or the end of the sentence.
+    """
+    pieces = [piece.strip() for line in text.split("\n") for piece in _SENTENCES.split(line)]
+    plain = [_MARGIN.sub("", p) for p in pieces]
+    # Whether a sentence goes on from each piece to the next.
+    goes_on = [bool(a and b) and not (a[-1] in ".!?" and b[0].isupper()) for a, b in zip(plain, plain[1:])] + [False]
+    cued = [at for at, p in enumerate(pieces) if CUES.search(p)]
+    cued += [at for at in range(len(pieces) - 1) if goes_on[at] and CUES.search(f"{plain[at][-40:]} {plain[at + 1][:40]}")]
+    found: dict[int, tuple[str, tuple[str, float, list[str]]]] = {}
+    taken: set[int] = set()
+    for size in range(1, WRAPPED + 1):
+        for first in sorted({at - k for at in cued for k in range(size) if at >= k}):
+            run = range(first, first + size)
+            if run[-1] >= len(pieces) or not taken.isdisjoint(run) or not all(goes_on[at] for at in run[:-1]):
+                continue
+            block = pieces[first] if size == 1 else " ".join(plain[at] for at in run)
+            match = match_notice(block) if CUES.search(block) else None
+            if match:
+                found[first] = block, match
+                taken.update(run)
+    for first in sorted(found):
+        yield found[first]
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """License notices of every document, one row for each sentence that is one.
+    """License notices of every document, one row for each sentence or title that is one.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
-    ``doc_id``, ``license``, ``notice`` (the sentence), ``saving`` and ``differences``.
+    ``doc_id``, ``license``, ``notice`` (the sentence, on one line), ``saving`` and ``differences``.
     Null and empty texts have none, repeated rows are reported each, and an empty
     table gives an empty result.
     """
@@ -86,11 +131,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         for batch in batches:
             at, rows = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                for block in _SENTENCES.split(text):
-                    found = match_notice(block) if CUES.search(block) else None
-                    if found:
-                        at.append(i)
-                        rows.append((found[0], block.strip(), found[1], found[2]))
+                for block, found in notices(text):
+                    at.append(i)
+                    rows.append((found[0], block, found[1], found[2]))
             kinds = (pa.string(), pa.string(), pa.float64(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from inboxlens.llm.license_scan import NOTICES, find_licenses, match_notice
+from inboxlens.llm.license_scan import NOTICES, TITLES, find_licenses, match_notice, notices
 
 
 def test_usual_wordings():
@@ -25,3 +25,16 @@ def test_documents(spark):
     got = sorted((r["doc_id"], r["license"]) for r in find_licenses(docs).collect())
     assert got == [(3, "CC-BY-SA-4.0"), (3, "MIT"), (4, "BSD-3-Clause"), (5, "MIT"), (5, "MIT")]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_titles_and_wrapped_notices():
+    assert [match_notice(text)[0] for _, text in TITLES] == [name for name, _ in TITLES]
+    names = lambda text: [match[0] for _, match in notices(text)]
+    assert names("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+                 "of this software and associated documentation files (the \"Software\"), to deal\n"
+                 "in the Software without restriction.") == ["MIT"]
+    assert names("# This work is licensed under the GNU General Public\n# License, version 3.") == ["GPL-3.0"]
+    assert names("    GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007") == ["GPL-3.0"]
+    assert names("// SPDX-License-Identifier: MIT\nint main() {}") == ["MIT"]
+    assert names("MIT License\n\nCopyright (c) the authors") == ["MIT"]
+    assert names("People at MIT need\na license to drive.") == []
