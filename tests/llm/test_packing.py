@@ -52,3 +52,12 @@ def test_packed_documents(spark, monkeypatch):
         sources = [facts[r["doc_id"]][0] for r in held if facts[r["doc_id"]][0]]
         assert len(sources) == len(set(sources)) and len({facts[r["doc_id"]][1] for r in held}) == len(held)
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_stay_apart(spark, tmp_path):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words[:at] + ["changed"] + words[at + 1:]) for at in (10, 50, 90)] + ["something else"]
+    spark.createDataFrame([(i, t, f"site{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["sequence_id"] for r in packing.packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(got) == 4 and len({got[i] for i in range(3)}) == 3
