@@ -55,7 +55,9 @@ def index_month(index) -> Column:
 
 
 def ntz(value) -> Column:
-    """A timestamp-without-zone literal from a ``datetime`` or an ISO string."""
+    """A timestamp-without-zone literal from a ``datetime`` or an ISO string; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, _dt.datetime):
         value = value.isoformat(sep=" ")
     return F.lit(str(value)).cast("timestamp_ntz")

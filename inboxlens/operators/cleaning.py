@@ -37,7 +37,7 @@ def clean_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """
     report = []
     for name, df in tables.items():
-        sorted_out = written(sort_out(df, name), "cleaning")
+        sorted_out = written(sort_out(df, name))
         fates = {r[FATE]: r["count"] for r in sorted_out.groupBy(FATE).count().collect()}
         sorted_out.where(F.col(FATE) == KEPT).drop(FATE).write.parquet(f"{out_dir}/{name}.parquet")
         if name == ACTIVITY:

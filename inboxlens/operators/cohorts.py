@@ -32,7 +32,7 @@ def cohort_activity(activity: DataFrame, since) -> DataFrame:
     A left semi join keeps repeated rows repeated.  The cohort is written first,
     which lets Spark split the partitions of very active people.
     """
-    cohort = written(active_cohort(activity, since), "active-cohort")
+    cohort = written(active_cohort(activity, since))
     return activity.join(cohort, "email_id", "left_semi").select(*ACTIVITY_SCHEMA.names)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.functions.dates import month_index
-from inboxlens.functions.metrics import BOUNCE, CLICK, OPEN, ratio
+from inboxlens.functions.dates import index_month, index_year, month_index
+from inboxlens.functions.metrics import BOUNCE, CLICK, HARD, OPEN, ratio
 from inboxlens.operators.frequency import compare_curves
 
 
@@ -60,6 +60,54 @@ def unanswered_campaigns(sends: DataFrame, activity: DataFrame) -> DataFrame:
                  F.max("last_response").alias("last_response"), F.max("delivered_at").alias("last_delivery")))
 
 
+def provider_bounces(sends: DataFrame, activity: DataFrame, members: DataFrame) -> DataFrame:
+    """Mails and bounces by mailbox provider and month.
+
+    A person's providers are the domains of all their addresses.  A mail is one
+    campaign to one person; it counts in the months of its deliveries and bounces.
+    """
+    addresses = (activity.select("email_id", "email_address").unionByName(members.select(F.col("id").alias("email_id"), "email_address"))
+                 .where("email_address like '%@%'"))
+    domain = F.lower(F.regexp_replace(F.substring_index("email_address", "@", -1), r"(?U)^\s+|\s+$", ""))
+    domains = addresses.select(F.col("email_id").alias("person"), domain.alias("domain")).where("domain != ''").distinct()
+    bounced = F.col("action") == BOUNCE
+    mails = (sends.select("email_id", "campaign_id", month_index("delivered_at").alias("at"), F.lit(False).alias("bounced"), F.lit(False).alias("hard"))
+             .unionByName(activity.where(bounced).select("email_id", "campaign_id", month_index("timestamp").alias("at"), F.lit(True).alias("bounced"),
+                                                         F.coalesce(F.col("type") == HARD, F.lit(False)).alias("hard")))
+             .where("email_id is not null and at is not null").groupBy("email_id", "campaign_id", "at")
+             .agg(F.bool_or("bounced").alias("bounced"), F.bool_or("hard").alias("hard"))
+             .groupBy("email_id", "at").agg(F.count(F.lit(1)).alias("mails"), F.count_if("bounced").alias("bounced"), F.count_if("hard").alias("hard_bounced")))
+    return (mails.join(domains, mails.email_id == domains.person, "left").groupBy("domain", "at")
+            .agg(*[F.sum(c).alias(c) for c in ("mails", "bounced", "hard_bounced")])
+            .select("domain", index_year("at").alias("year"), index_month("at").alias("month"), "mails", "bounced", "hard_bounced",
+                    ratio("bounced", "mails").alias("bounce_rate")))
+
+
+def mailing_frequency_effect(sends: DataFrame, activity: DataFrame) -> DataFrame:
+    """Campaigns clicked for each further campaign received in a month, comparing every person with themselves.
+
+    A regression within persons, per list: each person is reduced to the sums over
+    their months, so no list's person-months meet in one task.  Standard errors allow
+    for a person's months being alike.
+    """
+    clicked = activity.where(F.col("action") == CLICK).select(F.col("email_id").alias("person"), F.col("campaign_id").alias("campaign")).distinct()
+    received = sends.where("delivered_at is not null").select("list_id", "email_id", "campaign_id", month_index("delivered_at").alias("at")).distinct()
+    months = (received.join(clicked, (F.col("email_id") == F.col("person")) & (F.col("campaign_id") == F.col("campaign")), "left")
+              .groupBy("list_id", "email_id", "at").agg(F.count(F.lit(1)).alias("r"), F.count("campaign").alias("c")))
+    sums = months.groupBy("list_id", "email_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("r").alias("r"), F.sum("c").alias("c"), F.sum(F.col("r") * F.col("r")).alias("rr"),
+        F.sum(F.col("r") * F.col("c")).alias("rc"))
+    people = sums.select("list_id", "n", "r", "c", ((F.col("n") * F.col("rr") - F.col("r") * F.col("r")) / F.col("n")).alias("xx"),
+                         ((F.col("n") * F.col("rc") - F.col("r") * F.col("c")) / F.col("n")).alias("xy"))
+    lists = people.groupBy("list_id").agg(
+        F.sum("n").alias("person_months"), ratio(F.sum("c"), F.sum("r")).alias("click_rate"), F.sum("xx").alias("spread"),
+        F.try_divide(F.sum("xy"), F.sum("xx")).alias("effect"), F.count_if(F.col("xx") > 0).alias("varied"))
+    errors = (people.join(lists.select(F.col("list_id").alias("list"), F.col("effect").alias("e")), F.col("list_id") == F.col("list"))
+              .groupBy("list").agg(F.sqrt(F.sum(F.pow(F.col("xy") - F.col("e") * F.col("xx"), 2))).alias("error")))
+    return lists.join(errors, lists.list_id == errors.list, "left").select(
+        "list_id", "person_months", "click_rate", "effect", F.when(F.col("varied") > 1, F.col("error") / F.col("spread")).alias("std_err"))
+
+
 # DuckDB statements over the raw tables, one plain subquery per figure.
 DELIVERED_CAMPAIGN_RATES_SQL = """
 WITH got AS (SELECT DISTINCT campaign_id, email_id FROM email_sends WHERE email_id IS NOT NULL),
@@ -98,3 +146,28 @@ SELECT email_id, count(DISTINCT campaign_id),
        any_value(last_response), max(delivered_at)
 FROM email_sends LEFT JOIN answers USING (email_id) WHERE delivered_at IS NOT NULL GROUP BY email_id
 """
+
+PROVIDER_BOUNCES_SQL = r"""
+WITH known AS (SELECT email_id, email_address AS a FROM email_activity UNION SELECT id, email_address FROM email_lists),
+domains AS (SELECT DISTINCT email_id, lower(trim(split_part(a, '@', -1), e' \t\n\r')) AS domain FROM known
+            WHERE contains(a, '@') AND trim(split_part(a, '@', -1), e' \t\n\r') <> ''),
+bounces AS (SELECT email_id, campaign_id, date_trunc('month', "timestamp") AS m, bool_or(coalesce(type = 'hard', false)) AS hard
+            FROM email_activity WHERE action = 'bounce' GROUP BY ALL),
+mails AS (SELECT email_id, campaign_id, date_trunc('month', delivered_at) AS m FROM email_sends
+          UNION SELECT email_id, campaign_id, m FROM bounces)
+SELECT domain, year(m)::INT, month(m)::INT, count(*), count(hard), count(*) FILTER (hard), count(hard) / count(*)
+FROM mails LEFT JOIN bounces USING (email_id, campaign_id, m) LEFT JOIN domains USING (email_id)
+WHERE email_id IS NOT NULL AND m IS NOT NULL GROUP BY domain, m
+"""
+
+MAILING_FREQUENCY_EFFECT_SQL = """
+WITH mails AS (SELECT DISTINCT list_id, email_id, campaign_id, date_trunc('month', delivered_at) AS m FROM email_sends WHERE delivered_at IS NOT NULL),
+clicks AS (SELECT DISTINCT email_id, campaign_id, 1 AS hit FROM email_activity WHERE action = 'click'),
+months AS (SELECT list_id, email_id, m, count(*) AS r, count(hit) AS c FROM mails LEFT JOIN clicks USING (email_id, campaign_id) GROUP BY ALL),
+apart AS (SELECT *, r - avg(r) OVER w AS x, c - avg(c) OVER w AS y FROM months WINDOW w AS (PARTITION BY list_id, email_id)),
+lists AS (SELECT list_id, count(*) AS n, sum(c) / sum(r) AS rate, CASE WHEN sum(x * x) > 1e-9 THEN sum(x * y) / sum(x * x) END AS effect, sum(x * x) AS xx
+          FROM apart GROUP BY list_id),
+people AS (SELECT list_id, sum(x * (y - effect * x)) AS e, sum(x * x) > 1e-9 AS varied FROM apart JOIN lists USING (list_id) GROUP BY list_id, email_id)
+SELECT list_id, any_value(n), any_value(rate), any_value(effect), CASE WHEN count(*) FILTER (varied) > 1 THEN sqrt(sum(e * e)) / any_value(xx) END
+FROM lists JOIN people USING (list_id) GROUP BY list_id
+"""

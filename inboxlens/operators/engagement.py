@@ -73,15 +73,15 @@ def campaign_activity(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     The campaigns are written first, which lets Spark split the rows of a hot campaign.
     """
     known = written(known_campaigns(campaigns).select(F.col("id").alias("campaign_id"), "send_time",
-                                                      "recipients_list_id"), "known-campaigns")
+                                                      "recipients_list_id"))
     return activity.join(known, "campaign_id", "inner").select(*ACTIVITY_SCHEMA.names, "send_time",
                                                               "recipients_list_id")
 
 
 def engaged_activity(activity: DataFrame, campaigns: DataFrame, months: int = ENGAGEMENT_MONTHS) -> DataFrame:
     """Activity rows on known campaigns by people engaged for that campaign."""
-    sends = written(campaign_sends(campaigns).where(F.col("send_index").isNotNull()), "campaign-sends")
-    last = written(last_click_months(activity).select("email_id", "last_index"), "last-clicks")
+    sends = written(campaign_sends(campaigns).where(F.col("send_index").isNotNull()))
+    last = written(last_click_months(activity).select("email_id", "last_index"))
     return (activity.join(sends, "campaign_id", "inner").join(last, "email_id", "inner")
             .where(is_engaged(months)).select(*ACTIVITY_SCHEMA.names))
 

@@ -1,7 +1,8 @@
 """Batch jobs over a folder holding ``email_activity``, ``email_campaigns`` and ``email_lists``.
 
 Every job has the signature ``job(spark, data_dir, **params)`` and returns a
-lazy DataFrame.  Parameters have defaults (cohort cutoffs 2016-10-01 and
+DataFrame.  Reports are lazy; jobs that write tables, and those that return single
+activity rows, run Spark work when called.  Parameters have defaults (cohort cutoffs 2016-10-01 and
 2016-09-01, a 4-month engagement window, send cutoff 2016-12-01, excluded list
 ``d4e73a4b06``, success above a 7% click rate) and can be overridden per call.
 """
@@ -10,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.operators import (audience, cleaning, cohorts, deliveries, engagement, features, frequency, funnel, lists,
-                                 quality)
+from inboxlens.operators import (audience, cleaning, cohorts, deliveries, engagement, erasure, features, frequency, funnel,
+                                 lists, membership, quality, responses)
 from inboxlens.schemas import ACTIVITY, CAMPAIGNS, MEMBERS
 from inboxlens.session import fresh_work_dir
-from inboxlens.sources import read_email_tables, read_sends, register_views, write_typed_tables
+from inboxlens.sources import read_email_tables, read_sends, register_views, table_path, write_typed_tables
 
 FUNNEL_COHORT_SINCE = "2016-10-01 00:00:00"
 FREQUENCY_COHORT_SINCE = "2016-09-01 00:00:00"
@@ -45,6 +46,29 @@ def clean_email_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
                                  out_dir or fresh_work_dir(spark, "clean-tables"))
 
 
+def erase_people(spark: SparkSession, data_dir: str, ids: DataFrame | None = None, addresses: DataFrame | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Write members, activity and deliveries without the people who ask to be forgotten; report the rows.
+
+    ``ids`` and ``addresses`` hold the requests in one column each.  Without either, they
+    are those of everyone who unsubscribed.  The tables go to ``out_dir``, or to a fresh
+    folder below ``spark.checkpoint.dir``; the source tables stay as they are.
+    """
+    out_dir = out_dir or fresh_work_dir(spark, "erased-people")
+    gone = spark.read.parquet(table_path(data_dir, MEMBERS)).where(f"status = '{responses.UNSUBSCRIBED}'")
+    if ids is None and addresses is None:
+        ids, addresses = gone.select("id"), gone.select("email_address")
+    nobody = spark.createDataFrame([], "value string")
+    report = []
+    for name, person in erasure.PERSON_COLUMNS.items():
+        source = spark.read.parquet(table_path(data_dir, name))
+        erasure.without_people(source, person, nobody if ids is None else ids, nobody if addresses is None else addresses).write.parquet(
+            table_path(out_dir, name))
+        read, kept = source.count(), spark.read.parquet(table_path(out_dir, name)).count()
+        report.append((name, read, read - kept, kept))
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_erased bigint, rows_written bigint")
+
+
 def run_sql(spark: SparkSession, data_dir: str, text: str, params: dict | None = None) -> DataFrame:
     """Run a SQL statement over the three typed tables, exposed as views under their own names.
 
@@ -397,3 +421,41 @@ def click_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rates of campaigns with and without each subject word."""
     return audience.subject_words(_tables(spark, data_dir).campaigns)
+
+
+def provider_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mails and bounces by mailbox provider and month."""
+    t = _tables(spark, data_dir)
+    return deliveries.provider_bounces(read_sends(spark, data_dir), t.activity, t.members)
+
+
+def mailing_frequency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks earned by each further campaign a month, within persons."""
+    return deliveries.mailing_frequency_effect(read_sends(spark, data_dir), _tables(spark, data_dir).activity)
+
+
+# --- responses and memberships --------------------------------------------------------------
+
+def response_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery behind every open and click."""
+    return responses.response_deliveries(read_sends(spark, data_dir), _tables(spark, data_dir).activity)
+
+
+def reading_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Opens and clicks of each person grouped into sittings."""
+    return responses.reading_sessions(_tables(spark, data_dir).activity, gap_minutes)
+
+
+def campaign_unsubscribes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who left a list after each campaign."""
+    return responses.campaign_unsubscribes(read_sends(spark, data_dir), _tables(spark, data_dir).members)
+
+
+def unsubscribe_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of members who stay on each list for longer than a number of days."""
+    return membership.unsubscribe_survival(_tables(spark, data_dir).members)
+
+
+def list_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated people shared by each pair of lists."""
+    return membership.list_audience_overlap(read_sends(spark, data_dir))

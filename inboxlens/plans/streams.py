@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.schemas import ACTIVITY
+from inboxlens.schemas import ACTIVITY, SENDS, SENDS_SCHEMA
 from inboxlens.session import fresh_work_dir
 from inboxlens.sources import read_email_tables, table_path
-from inboxlens.streaming import reports
-from inboxlens.streaming.source import activity_stream
+from inboxlens.streaming import alerts, reports
+from inboxlens.streaming.source import activity_stream, table_stream
 
 COHORT_SINCE = "2016-10-01 00:00:00"
 #: Files of one micro-batch.
@@ -85,3 +85,18 @@ def engaged_reach_stream(spark: SparkSession, data_dir: str, months: int = 4, wo
     work = work_dir or fresh_work_dir(spark, "engaged-reach-stream")
     _run(reports.start_engaged_reach(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
     return reports.read_engaged_reach(spark, f"{work}/out", read_email_tables(spark, data_dir).campaigns, months)
+
+
+def unanswered_deliveries_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """Deliveries that nobody opened or clicked within a week, from streamed deliveries and activity."""
+    work = work_dir or fresh_work_dir(spark, "unanswered-deliveries-stream")
+    sends = table_stream(spark, table_path(data_dir, SENDS), SENDS_SCHEMA, max_files)
+    _run(alerts.start_unanswered_deliveries(sends, _stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
+    return alerts.read_unanswered_deliveries(spark, f"{work}/out")
+
+
+def silence_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """People who stopped clicking for so long that they no longer count as engaged, from streamed activity."""
+    work = work_dir or fresh_work_dir(spark, "silence-alerts-stream")
+    _run(alerts.start_silences(_stream(spark, data_dir, max_files), f"{work}/out", f"{work}/checkpoint"))
+    return alerts.read_silences(spark, f"{work}/out")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.plans import jobs
-from inboxlens.session import fresh_work_dir
+from inboxlens.session import checkpoint_root
 
 #: Report tables, and the figure whose sum over a table shows at a glance whether it changed.
 REPORTS = {
@@ -21,27 +23,41 @@ REPORTS = {
 }
 
 
+SUMMARY = "summary.parquet"
+
+
 def run_campaign_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each report to ``out_dir/<report>.parquet``; return its rows and the total of its main figure.
+    """Write each report to ``out_dir/<run>/<report>.parquet``; return its rows and the total of its main figure.
 
-    Campaigns that nobody opened or clicked are left out of the reach table.  Without
-    ``out_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
+    ``run`` is the time at which the job began, so it can be called every night, or again
+    after a failure, with the same ``out_dir``.  Once all reports are written, the run
+    joins the table ``summary.parquet`` there, where ``latest_study`` finds it.  Campaigns
+    that nobody opened or clicked are left out of the reach table.  ``out_dir`` is
+    ``inboxlens/campaign-study`` below ``spark.checkpoint.dir`` unless given.
     """
-    out_dir = out_dir or fresh_work_dir(spark, "campaign-study")
+    out_dir = (out_dir or f"{checkpoint_root(spark)}/inboxlens/campaign-study").rstrip("/")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     summary = None
     for name, (job, figure) in REPORTS.items():
         report = job(spark, data_dir)
         if name == "known_campaign_reach":
             report = report.where("clicks is not null or opens is not null")
-        path = f"{out_dir}/{name}.parquet"
+        path = f"{out_dir}/{run}/{name}.parquet"
         report.write.parquet(path)
         row = spark.read.schema(report.schema).parquet(path).agg(
             F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"),
             F.coalesce(F.sum(figure), F.lit(0)).cast("bigint").alias("total"))
         summary = row if summary is None else summary.unionByName(row)
+    summary.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{out_dir}/{SUMMARY}")
     return summary
 
 
+def latest_study(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest run of which every report was written."""
+    newest = spark.read.parquet(f"{out_dir.rstrip('/')}/{SUMMARY}").agg(F.max("run")).first()[0]
+    return f"{out_dir.rstrip('/')}/{newest}"
+
+
 CAMPAIGN_STUDY_SQL = """
 WITH known AS (SELECT DISTINCT id, send_time, recipients_list_id, report_summary_click_rate FROM email_campaigns),
 repeated AS (SELECT count(*) AS n FROM email_activity

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "inboxlens", data_d
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
@@ -99,16 +101,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/inboxlens/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder ``inboxlens/<name>-<UTC time>-<random>`` below the checkpoint root for one run of one job."""
+    return f"{checkpoint_root(spark)}/inboxlens/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written below the checkpoint root and read back.
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed below ``spark.checkpoint.dir``.
 
     A join can split the partitions of a hot key only where both sides are plain
-    shuffles of their rows.  An aggregated side is not, until it is a table.
+    shuffles of their rows.  An aggregated side is not, until it is written.  Spark
+    deletes the files once nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

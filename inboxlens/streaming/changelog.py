@@ -5,12 +5,8 @@ overwrites the folder ``batch=<id>``.  Spark re-runs a batch after a failure
 with the same id and the same input, so the rewrite produces the same folder.
 ``read_latest`` keeps the row of the highest batch for each key.
 
-A long-running stream adds one folder per micro-batch.  ``compact_changelog``
-writes the newest row of every key up to a finished batch into the hidden
-folder ``_snapshots/upto=<id>``; readers then take the newest snapshot and only
-the batch folders after it, so reads stay bounded by the live keys plus recent
-changes.  Nothing is deleted: older folders stay for audit and can be expired
-by the storage's own retention.
+A long-running stream adds one folder per micro-batch.  To keep reads short, write
+what ``read_latest`` returns to a report table with an ordinary batch job.
 """
 
 from __future__ import annotations
@@ -22,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch"
-SNAPSHOTS = "_snapshots"
-UPTO = "upto"
 
 
 def batch_writer(out_dir: str):
@@ -39,50 +33,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
-def _newest_snapshot(spark: SparkSession, out_dir: str, schema: StructType):
-    """``(upto, rows)`` of the newest snapshot whose write finished, or ``(None, None)`` when there is none."""
-    root = f"{out_dir.rstrip('/')}/{SNAPSHOTS}"
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{UPTO}=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    finished = [int(mark.getPath().getParent().getName().partition("=")[2]) for mark in found or []]
-    if not finished:
-        return None, None
-    return max(finished), spark.read.schema(schema).parquet(f"{root}/{UPTO}={max(finished)}")
-
-
-def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType,
-                upto: int | None = None) -> DataFrame:
-    """The newest version of every key in a changelog folder: empty before the first batch, an error if it is missing.
-
-    With ``upto`` only batches up to that id count.
-    """
-    snap_upto, snapshot = _newest_snapshot(spark, out_dir, schema)
-    if upto is not None and snap_upto is not None and snap_upto > upto:
-        snap_upto, snapshot = None, None
+def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The newest version of every key in a changelog folder: empty before the first batch, an error if it is missing."""
     log = spark.read.schema(StructType(list(schema.fields)).add(BATCH, "long")).parquet(out_dir)
-    if snap_upto is not None:
-        log = log.where(F.col(BATCH) > F.lit(snap_upto))
-    if upto is not None:
-        log = log.where(F.col(BATCH) <= F.lit(upto))
-    if snapshot is not None:
-        log = snapshot.withColumn(BATCH, F.lit(snap_upto).cast("long")).unionByName(log)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = (log.groupBy(*[F.col(k) for k in keys])
               .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def compact_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType,
-                      upto: int) -> bool:
-    """Write the newest row of every key up to batch ``upto`` as a snapshot; False if one already covers it.
-
-    ``upto`` must be a finished batch, such as the last batch id of a stopped
-    stream.  A batch that Spark re-runs after a failure rewrites the same rows,
-    so a snapshot that already read it stays correct.
-    """
-    snap_upto, _ = _newest_snapshot(spark, out_dir, schema)
-    if snap_upto is not None and snap_upto >= upto:
-        return False
-    latest = read_latest(spark, out_dir, keys, schema, upto=upto)
-    latest.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOTS}/{UPTO}={int(upto)}")
-    return True

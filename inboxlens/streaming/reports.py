@@ -18,7 +18,7 @@ from inboxlens.functions.metrics import CLICK, HARD_BOUNCE, OPEN, action_kind, r
 from inboxlens.operators.engagement import campaign_sends, engaged_totals, reach_counts
 from inboxlens.operators.frequency import frequency_curve
 from inboxlens.schemas import ACTIVITY, ACTIVITY_SCHEMA, DUPLICATE_CHECK_COLUMNS
-from inboxlens.streaming.changelog import batch_writer, compact_changelog, make_folder, read_latest
+from inboxlens.streaming.changelog import batch_writer, make_folder, read_latest
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -88,11 +88,6 @@ def read_campaign_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
                     ratio("clicks", "opens").alias("click_to_open")))
 
 
-def compact_campaign_funnel(spark: SparkSession, out_dir: str, upto: int) -> bool:
-    """Snapshot the funnel changelog up to finished batch ``upto`` so later reads skip older batches."""
-    return compact_changelog(spark, out_dir, ["campaign_id"], _FUNNEL_STATE, upto)
-
-
 # --- person-months and the frequency curve --------------------------------------------------
 
 _CAMPAIGNS_STATE = (StructType().add("email_id", StringType()).add("year", IntegerType())

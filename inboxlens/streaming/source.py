@@ -1,10 +1,11 @@
-"""The activity stream: Parquet files read with the declared schema."""
+"""Streams of the email tables: Parquet files read with their declared schemas."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from inboxlens.schemas import ACTIVITY_SCHEMA
 from inboxlens.sources.tables import conform_frame
@@ -23,9 +24,14 @@ def stream_path(path: str) -> str:
     return path
 
 
-def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``email_activity`` rows from Parquet files, cast to their declared types."""
-    reader = spark.readStream.schema(ACTIVITY_SCHEMA)
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of one table from Parquet files, cast to their declared types."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform_frame(reader.parquet(stream_path(path)), ACTIVITY_SCHEMA, keep_extra=False)
+    return conform_frame(reader.parquet(stream_path(path)), schema, keep_extra=False)
+
+
+def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``email_activity`` rows."""
+    return table_stream(spark, path, ACTIVITY_SCHEMA, max_files_per_trigger)

@@ -11,7 +11,7 @@ from tests.conftest import data_root
 
 BATCH_JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
               and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
-              and name not in ("load_email_tables", "run_sql")]
+              and name not in ("load_email_tables", "erase_people", "run_sql")]
 
 
 def plan_text(df) -> str:

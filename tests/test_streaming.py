@@ -13,10 +13,12 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inboxlens.operators import cohorts, engagement, frequency, funnel, quality
 from inboxlens.sources import read_email_tables
 from inboxlens.streaming import reports
+from inboxlens.streaming.changelog import batch_writer, read_latest
 from inboxlens.streaming.source import activity_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -49,11 +51,8 @@ def _feed(arrival_dir: str, source_dir: str, parts) -> None:
                 os.link(os.path.join(src, name), os.path.join(source_dir, f"part{p}-{name}"))
 
 
-def _run_in_two_goes(spark, arrival_dir, start, between=None):
-    """Run ``start(stream, out, checkpoint)`` over half of the parts, stop, land the rest, restart.
-
-    ``between(out, last_batch_id)`` runs while the stream is stopped.
-    """
+def _run_in_two_goes(spark, arrival_dir, start):
+    """Run ``start(stream, out, checkpoint)`` over half of the parts, stop, land the rest, restart."""
     work = tempfile.mkdtemp(prefix="inboxlens-stream-")
     source = os.path.join(work, "source")
     os.makedirs(source)
@@ -61,8 +60,6 @@ def _run_in_two_goes(spark, arrival_dir, start, between=None):
     _feed(arrival_dir, source, range(PARTS // 2))
     for q in _as_list(start(activity_stream(spark, source, max_files_per_trigger=1), out, ckpt)):
         q.awaitTermination()
-        if between is not None:
-            between(out, q.lastProgress["batchId"])
     _feed(arrival_dir, source, range(PARTS // 2, PARTS))
     for q in _as_list(start(activity_stream(spark, source, max_files_per_trigger=1), out, ckpt)):
         q.awaitTermination()
@@ -84,16 +81,6 @@ def test_campaign_funnel_stream(spark, tables, arrival):
                      funnel.campaign_funnel(tables.activity).collect(), "funnel")
 
 
-def test_campaign_funnel_stream_compacted_between_runs(spark, tables, arrival):
-    def compact(out, last):
-        assert reports.compact_campaign_funnel(spark, out, last)
-
-    out = _run_in_two_goes(spark, arrival, reports.start_campaign_funnel, between=compact)
-    assert os.path.isdir(os.path.join(out, "_snapshots"))
-    assert_same_rows(reports.read_campaign_funnel(spark, out).collect(),
-                     funnel.campaign_funnel(tables.activity).collect(), "funnel")
-
-
 def test_recipient_months_and_curve_stream(spark, tables, arrival):
     out = _run_in_two_goes(spark, arrival, reports.start_recipient_months)
     assert_same_rows(reports.read_recipient_months(spark, out).collect(),
@@ -125,24 +112,12 @@ def test_engaged_reach_stream(spark, tables, arrival):
                      engagement.engaged_campaign_reach(tables.activity, tables.campaigns).collect(), "engaged")
 
 
-def test_changelog_compaction_keeps_newest_rows(spark, tmp_path):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    from inboxlens.streaming.changelog import batch_writer, compact_changelog, read_latest
-
-    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+def test_changelog_gives_newest_rows(spark, tmp_path):
     out = str(tmp_path / "log")
-    write = batch_writer(out)
-    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    write(spark.createDataFrame([("a", 2), ("c", 1)], schema), 1)
-    assert compact_changelog(spark, out, ["k"], schema, upto=1)
-    assert not compact_changelog(spark, out, ["k"], schema, upto=1)
+    write, schema = batch_writer(out), StructType().add("k", "string").add("v", "long")
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2), ("c", 1)], [("b", 5)]]):
+        write(spark.createDataFrame(rows, schema), batch)
+    assert_same_rows(read_latest(spark, out, ["k"], schema).collect(), [("a", 2), ("b", 5), ("c", 1)])
+    # A batch run again after a failure rewrites the same rows.
     write(spark.createDataFrame([("b", 5)], schema), 2)
-    write(spark.createDataFrame([("d", 1), ("a", 3)], schema), 3)
-    assert_same_rows(read_latest(spark, out, ["k"], schema).collect(), [("a", 3), ("b", 5), ("c", 1), ("d", 1)])
-    assert_same_rows(read_latest(spark, out, ["k"], schema, upto=2).collect(), [("a", 2), ("b", 5), ("c", 1)])
-    assert compact_changelog(spark, out, ["k"], schema, upto=3)
-    assert_same_rows(read_latest(spark, out, ["k"], schema).collect(), [("a", 3), ("b", 5), ("c", 1), ("d", 1)])
-    # A batch re-run after a failure rewrites the same rows; the snapshot stays right.
-    write(spark.createDataFrame([("d", 1), ("a", 3)], schema), 3)
-    assert_same_rows(read_latest(spark, out, ["k"], schema).collect(), [("a", 3), ("b", 5), ("c", 1), ("d", 1)])
+    assert_same_rows(read_latest(spark, out, ["k"], schema).collect(), [("a", 2), ("b", 5), ("c", 1)])
