@@ -10,21 +10,25 @@ expanded into all of its pairs.
 2. A set without enough shared first shingles has no partner and leaves.  The
    others meet in blocks: of the sets that hold a shingle, one is the hub, and
    all of them go to that hub's block.
-3. A block searches its inverted lists with DivideSkip: a partner must occur in
-   at least T of a set's lists, so the few shortest lists are heap-merged for
-   candidates and the long ones are only probed by binary search.
+3. A block compares each set with the leaders of the groups found so far, by
+   DivideSkip over the leaders' inverted lists: a near leader must occur in at least
+   T of the lists, so the few shortest are heap-merged for candidates and the long
+   ones are only probed by binary search.  A group of near copies has few leaders, so
+   the work grows with its size and not with the square of it.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
@@ -37,8 +41,10 @@ COUNT_BUCKETS = 1 << 18
 SPARE = 12
 #: Shingles in buckets with so many times the mean count are taken as shared without a look.
 HOT = 10
-#: A block holds about so many shingles; larger hub groups are cut and searched piece against piece.
-BLOCK_SHINGLES = 1_000_000
+#: A block holds about so many shingles; larger hub groups are cut into pieces of that size.
+BLOCK_SHINGLES = 500_000
+#: Documents whose texts are needed are marked under so many hashed ids, whatever the corpus size.
+ID_MARKS = 1 << 24
 
 
 def share(size, percent: int):
@@ -103,81 +109,112 @@ def _signer(counts, width: int, percent: int) -> Callable:
     return sign
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as they travel to the blocks: a third of the bytes."""
-    press = zstandard.ZstdCompressor(level=3)
-    for batch in batches:
-        packed = [press.compress((t.as_py() or "").encode()) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["own_id", "packed"])
+def _sender(marks) -> Callable:
+    """Texts as they travel to the blocks, a third of the bytes, without those whose hash is not marked."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press, marked = zstandard.ZstdCompressor(level=3), marks.value
+        for batch in batches:
+            batch = batch.take(pa.array(np.flatnonzero(marked[batch.column(2).to_numpy()])))
+            packed = [press.compress((t.as_py() or "").encode()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["own_id", "packed"])
+    return send
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """Which of ``ID_MARKS`` hashes the ids have.  With very many ids most are marked: then more texts travel than need to."""
+    words = ids.select(_id_hash("first_id").alias("h")).groupBy(F.expr("h div 32").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(h % 32 as int)))").alias("bits")).toPandas()
+    held = np.zeros(ID_MARKS // 32, dtype=np.uint32)
+    held[words.word.to_numpy(dtype=np.int64)] = words.bits.to_numpy(dtype=np.int64)
+    return np.unpackbits(held.view(np.uint8), bitorder="little").astype(bool)
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, piece: np.ndarray | None = None) -> np.ndarray:
-    """A component label for each set, where sets with enough overlap share a component.
+def _id_hash(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(ID_MARKS)).cast("int")
 
-    ``piece`` marks two halves of which only pairs across are wanted.
+
+class Leaders:
+    """Components of similar sets, found by comparing each set with the leaders of those before it.
+
+    A set that is similar to no leader becomes one.  The distance 1 - Jaccard is a
+    metric: a set similar to some member of a leader's group is at most twice as far
+    from the leader as similar sets are apart, which for more than 50 percent means that
+    they share something.  So only groups with so near a leader can
+    hold a partner, and in them only members far enough out.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order], dtype=np.int64)
-    side = None if piece is None else piece[order]
-    parent = np.arange(len(order))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
+
+    def __init__(self, percent: int):
+        self.percent, self.near = percent, max(1, 2 * percent - 100)
+        self.lists: dict[int, list[int]] = {}
+        self.sets: list[np.ndarray] = []
+        self.parent: list[int] = []
+        self.groups: list[tuple[int, list[tuple[float, int]]]] = []
+
+    def root(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = self.parent[self.parent[i]]
+            i = self.parent[i]
         return i
 
-    # Inverted lists, one after another, each sorted by set size; `place` is where a set's own entries lie.
-    tokens = np.concatenate([sets[i] for i in order])
-    owner = np.repeat(np.arange(len(order)), sizes)
-    by_token = np.argsort(tokens, kind="stable")
-    lists = owner[by_token]
-    tokens = tokens[by_token]
-    edge = np.flatnonzero(np.concatenate((tokens[1:] != tokens[:-1], [True]))) + 1
-    end = np.repeat(edge, np.diff(edge, prepend=0))
-    place = np.empty(len(by_token), dtype=np.int64)
-    place[by_token] = np.arange(len(by_token))
-    begin = np.concatenate(([0], np.cumsum(sizes)))
-    for x, n in enumerate(sizes):
-        own = place[begin[x]:begin[x + 1]]
-        rest = end[own] - own - 1
-        least = -(-2 * percent * n // (100 + percent))
-        own, rest = own[rest > 0], rest[rest > 0]
-        if not n or len(own) < least:
-            continue
-        own = own[np.argsort(rest, kind="stable")]
-        short = len(own) - least + 1
-        last = int(np.searchsorted(sizes, 100 * n // percent, side="right"))
-        found, hits, before = [], [], -1
-        for y in heapq.merge(*(lists[a + 1:end[a]].tolist() for a in own[:short])):
-            if y >= last:
-                break
-            if y == before:
-                hits[-1] += 1
-            else:
-                found.append(y)
-                hits.append(1)
-                before = y
-        here = root(x)
-        fresh = [k for k, y in enumerate(found) if root(y) != here and (side is None or side[y] != side[x])]
-        if not fresh:
-            continue
-        found, hits = np.array(found)[fresh], np.array(hits)[fresh]
-        needed = -(-percent * (n + sizes[found]) // (100 + percent))
-        for k, a in enumerate(own[short:]):
-            if not len(found):
-                break
-            tail = lists[a + 1:end[a]]
-            at = np.searchsorted(tail, found)
-            hits = hits + (tail[np.minimum(at, len(tail) - 1)] == found)
-            alive = hits + (len(own) - short - k - 1) >= needed
-            if not alive.all():
-                found, hits, needed = found[alive], hits[alive], needed[alive]
-        for y in found[hits >= needed]:
-            parent[root(int(y))] = root(x)
-    label = np.empty(len(order), dtype=np.int64)
-    label[order] = order[[root(i) for i in range(len(order))]]
-    return label
+    def _search(self, tokens: list[int]) -> list[tuple[int, int]]:
+        """Leaders that share enough tokens, and how many (DivideSkip).
+
+        The shortest inverted lists are heap-merged for candidates; the long ones are
+        only probed by binary search.
+        """
+        lists = [self.lists[t] for t in tokens if t in self.lists]
+        least = share(len(tokens), self.near)
+        if not tokens or len(lists) < least:
+            return []
+        lists.sort(key=len)
+        short = len(lists) - least + 1
+        # Lists of one leader each are merged faster by sorting.
+        merged = heapq.merge(*lists[:short]) if len(lists[short - 1]) > 1 else sorted(one[0] for one in lists[:short])
+        found = {leader: len(list(same)) for leader, same in groupby(merged)}
+        for at in range(short, len(lists)):
+            long = lists[at]
+            for leader, hits in list(found.items()):
+                place = bisect_left(long, leader)
+                if place < len(long) and long[place] == leader:
+                    found[leader] = hits + 1
+                elif hits + len(lists) - at - 1 < least:
+                    del found[leader]
+        return [(leader, hits) for leader, hits in found.items() if hits >= least]
+
+    def add(self, one: np.ndarray) -> None:
+        """Link a set with every similar set before it that is in another component."""
+        me, n, tokens = len(self.sets), len(one), one.tolist()
+        self.sets.append(one)
+        self.parent.append(me)
+        apart, home = 1 - self.percent / 100, None
+        near = [(1 - hits / (n + len(self.sets[self.groups[k][0]]) - hits), hits, k) for k, hits in self._search(tokens)]
+        for distance, hits, k in sorted(near):
+            leader, members = self.groups[k]
+            if 100 * hits >= self.percent * (n + len(self.sets[leader]) - hits):
+                home = home or (distance, k)
+                self.parent[self.root(leader)] = self.root(me)
+                continue
+            for out, other in members:
+                if self.root(other) == self.root(me):
+                    break
+                if out >= distance - apart - 1e-9:
+                    both = len(np.intersect1d(one, self.sets[other], assume_unique=True))
+                    if 100 * both >= self.percent * (n + len(self.sets[other]) - both):
+                        self.parent[self.root(other)] = self.root(me)
+        if home:
+            self.groups[home[1]][1].append((home[0], me))
+        elif n:
+            for token in tokens:
+                self.lists.setdefault(token, []).append(len(self.groups))
+            self.groups.append((me, []))
+
+
+def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the number of one set of its component, the same for all of them."""
+    found = Leaders(percent)
+    for one in sets:
+        found.add(one)
+    return np.array([found.root(i) for i in range(len(sets))], dtype=np.int64)
 
 
 def _searcher(width: int, percent: int) -> Callable:
@@ -187,16 +224,20 @@ def _searcher(width: int, percent: int) -> Callable:
         # Rows that share a doc_id, or have none, may bring each other's texts along.
         own = np.array([_digest(s) == sig for s, sig in zip(sets, rows.sig)])
         rows, sets = rows[own], [s for s, mine in zip(sets, own) if mine]
-        pieces = rows.piece.to_numpy() if rows.cross.iloc[0] else None
-        label = similar_pairs(sets, percent, pieces)
+        label, sig = similar_components(sets, percent), rows.sig.to_numpy()
         linked = np.flatnonzero(label != np.arange(len(label)))
-        sig = rows.sig.to_numpy()
-        return pd.DataFrame({"a": sig[linked], "b": sig[label[linked]]})
+        found = pd.DataFrame({"a": sig[linked], "b": sig[label[linked]], "apart": False})
+        hub = rows.whole.iloc[0] if len(rows) else None
+        if pd.isna(hub):
+            return found
+        # In a piece of a large group: what is not linked with the hub has yet to meet the other pieces.
+        rest = sig[label != label[np.flatnonzero(sig == hub)[0]]]
+        return pd.concat([found, pd.DataFrame({"a": rest, "b": hub, "apart": True})])
     return search
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """The component of every document under links of at least ``percent`` Jaccard similarity.
+    """The component of every document under links of at least ``percent`` (above 50) Jaccard similarity.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, whatever
     their names.  Returns one row per input row: ``doc_id``, ``n_shingles`` and
@@ -231,25 +272,38 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     members = scratch.keep(pairs.join(hubs, "token").select("hub", "sig").distinct()
                            .join(held.select("sig", "n", "first_id"), "sig"), "members")
 
-    # Small hub groups fill blocks together; a large one is cut into pieces that meet pairwise.
+    # Small hub groups fill blocks together.  A large one is cut into pieces, and its hub goes to each of them.
     total = members.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
     blocks = max(1, int(total) // BLOCK_SHINGLES)
     loads = members.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("pieces"))
     large = scratch.keep(loads.where("pieces > 1"), "large")
-    placed = members.join(large, "hub", "left").withColumn("piece", F.expr("pmod(xxhash64(sig), coalesce(pieces, 1))"))
-    placed = placed.withColumn("other", F.explode(F.expr("sequence(0L, coalesce(pieces, 1L) - 1)")))
+    placed = members.join(large, "hub", "left").withColumn("piece", F.explode(F.expr(
+        "if(hub = sig, sequence(0L, coalesce(pieces, 1L) - 1), array(pmod(xxhash64(sig), coalesce(pieces, 1L))))")))
+    in_piece = F.concat_ws("-", "hub", "piece")
     wanted = scratch.keep(placed.select(
-        "sig", "first_id", "piece", (F.col("pieces").isNotNull() & (F.col("piece") != F.col("other"))).alias("cross"),
-        F.when(F.col("pieces").isNull(), F.concat(F.lit("b"), F.expr(f"pmod(xxhash64(hub), {blocks})")))
-        .otherwise(F.concat_ws("-", "hub", F.least("piece", "other"), F.greatest("piece", "other"))).alias("block")).distinct(), "wanted")
-    texts = docs.mapInArrow(_compress, f"own_id {id_type}, packed binary")
-    links = (wanted.join(texts, wanted.first_id.eqNullSafe(texts.own_id)).select("sig", "piece", "cross", "block", "packed")
-             .groupBy("block").applyInPandas(_searcher(width, percent), "a long, b long"))
+        "sig", "first_id", F.when(F.col("pieces").isNotNull(), F.col("hub")).alias("whole"),
+        F.when(F.col("pieces").isNull(), F.concat(F.lit("b"), F.expr(f"pmod(xxhash64(hub), {blocks})"))).otherwise(in_piece).alias("block")).distinct(), "wanted")
+    marks = spark.sparkContext.broadcast(_marks(wanted))
+    texts = docs.select("doc_id", "text", _id_hash("doc_id").alias("hash")).mapInArrow(_sender(marks), f"own_id {id_type}, packed binary")
+
+    def search(some: DataFrame) -> DataFrame:
+        return (some.join(texts, some.first_id.eqNullSafe(texts.own_id)).select("sig", "whole", "block", "packed")
+                .groupBy("block").applyInPandas(_searcher(width, percent), "a long, b long, apart boolean"))
+
+    links = scratch.keep(search(wanted), "links")
+    rest = links.where("apart").select(F.col("a").alias("sig"), F.col("b").alias("hub")).distinct()
+    if not rest.isEmpty():
+        # The others of a group are linked through its hub; what is not meets every piece.
+        again = placed.join(rest.select("hub").distinct(), "hub", "left_semi").select("sig", "first_id", in_piece.alias("block"))
+        everywhere = (rest.join(large, "hub").join(classes.select("sig", "first_id"), "sig")
+                      .withColumn("piece", F.explode(F.expr("sequence(0L, pieces - 1)"))).select("sig", "first_id", in_piece.alias("block")))
+        met = again.unionByName(everywhere).distinct().withColumn("whole", F.lit(None).cast("long"))
+        links = links.where("not apart").unionByName(search(scratch.keep(met, "met")))
     roots = connected_components(links, scratch)
     named = classes.join(roots, classes.sig == roots.node, "left").select("sig", "first_id", F.coalesce("root", "sig").alias("root"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     resolved = scratch.keep(named.join(lowest, "root").select("sig", "component_id"), "resolved")
-    scratch.drop("held", "hubs", "members", "large", "wanted", "classes")
+    scratch.drop("held", "hubs", "members", "large", "wanted", "classes", "links", "met")
     return (signed.select("doc_id", "sig", "n").join(resolved, "sig", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
