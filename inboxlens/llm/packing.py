@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.ngram_join import jaccard_components
-from inboxlens.llm.scratch import Scratch, free_name, read_table
+from inboxlens.llm.scratch import Scratch, read_table
 
 #: Words that fit into one sequence.
 CAPACITY = 2048
@@ -46,25 +46,37 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return chosen
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
+def _sized(docs: DataFrame) -> DataFrame:
+    """What packing needs of each document instead of its text: ``words``, ``key`` of the row, and ``cluster`` of equal texts."""
+    plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
+    return docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("key"), plain.alias("plain")).select(
+        "doc_id", "source", "key", F.xxhash64("plain").alias("cluster"),
+        F.when(F.col("plain") == "", 0).otherwise(F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words"))
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``key`` and ``cluster`` of each row, equal for texts linked by 0.75 or more of their five-word shingles."""
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.lower("text").alias("text"))
+    return jaccard_components(keyed).select(F.col("doc_id").alias("key"), F.col("component_id").alias("cluster")).distinct()
+
+
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, keep_near_copies_apart: bool = False) -> DataFrame:
     """Places of all documents in sequences of at most ``capacity`` words.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  A
     longer text is cut: its full pieces fill sequences of their own, and the rest is
     packed like a short text.  No sequence holds two documents of one source, or two
-    of one cluster: ``cluster`` names a column with the same value for documents that
-    must stay apart; without it those are the texts equal up to case and white space.
-    Returns one row per piece:
+    copies: texts equal up to case and white space or, with ``keep_near_copies_apart``,
+    also near copies.  Returns one row per piece:
     ``doc_id``, ``piece`` from 0, ``first_word``, ``n_words``, ``sequence_id`` and
     ``position`` in it.  A null or empty text is one piece of no words.  A null source
     is a source of its own for each document.  Repeated rows are packed each; an
     empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
-    sized = scratch.keep(docs.select("doc_id", "source", plain.alias("plain"), F.xxhash64(F.col(f"`{cluster}`") if cluster else plain).alias("cluster")).select(
-        "doc_id", "source", "cluster", F.xxhash64("doc_id", "plain").alias("key"),
-        F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("long").alias("words")), "sized")
+    sized = scratch.keep(_sized(docs), "sized")
+    if keep_near_copies_apart:
+        sized = scratch.keep(sized.drop("cluster").join(near_copies(docs), "key"), "clustered")
     shards = max(1, math.ceil(sized.count() / SHARD_DOCUMENTS))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
@@ -92,16 +104,6 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: str | Non
         pack, f"doc_id {kind}, piece long, first_word long, n_words long, sequence_id string, position long")
 
 
-def with_clusters(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a column that is equal for near copies: texts linked by 0.75 or more of their five-word shingles."""
-    key = free_name(docs, "row_key")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    found = jaccard_components(keyed.select(F.col(key).alias("doc_id"), F.lower("text").alias("text")))
-    found = found.select(F.col("doc_id").alias(key), F.col("component_id").alias(name)).distinct()
-    return keyed.join(found, key).drop(key)
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 words, near copies apart."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return pack_documents(with_clusters(docs, "cluster"), cluster="cluster")
+    return pack_documents(read_table(spark, data_dir, "documents"), keep_near_copies_apart=True)
