@@ -10,19 +10,17 @@ expanded into all of its pairs.
 2. A set without enough shared first shingles has no partner and leaves.  The
    others meet in blocks: of the sets that hold a shingle, one is the hub, and
    all of them go to that hub's block.
-3. A block compares each set with the leaders of the groups found so far, by
-   DivideSkip over the leaders' inverted lists: a near leader must occur in at least
-   T of the lists, so the few shortest are heap-merged for candidates and the long
-   ones are only probed by binary search.  A group of near copies has few leaders, so
-   the work grows with its size and not with the square of it.
+3. A block searches its inverted lists with DivideSkip: a partner must occur in
+   at least T of a set's lists, so the few shortest lists are heap-merged for
+   candidates and the long ones are only probed by binary search.
+4. A group too large for one block is cut into pieces that all hold its hub.  Only
+   sets that are not linked with the hub within their piece meet the other pieces.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -133,88 +131,71 @@ def _id_hash(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(ID_MARKS)).cast("int")
 
 
-class Leaders:
-    """Components of similar sets, found by comparing each set with the leaders of those before it.
-
-    A set that is similar to no leader becomes one.  The distance 1 - Jaccard is a
-    metric: a set similar to some member of a leader's group is at most twice as far
-    from the leader as similar sets are apart, which for more than 50 percent means that
-    they share something.  So only groups with so near a leader can
-    hold a partner, and in them only members far enough out.
-    """
-
-    def __init__(self, percent: int):
-        self.percent, self.near = percent, max(1, 2 * percent - 100)
-        self.lists: dict[int, list[int]] = {}
-        self.sets: list[np.ndarray] = []
-        self.parent: list[int] = []
-        self.groups: list[tuple[int, list[tuple[float, int]]]] = []
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
+def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A component label for each set, where sets with enough overlap share a component."""
+    if not len(sets):
+        return np.empty(0, np.int64)
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order], dtype=np.int64)
+    parent = np.arange(len(order))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
         return i
 
-    def _search(self, tokens: list[int]) -> list[tuple[int, int]]:
-        """Leaders that share enough tokens, and how many (DivideSkip).
-
-        The shortest inverted lists are heap-merged for candidates; the long ones are
-        only probed by binary search.
-        """
-        lists = [self.lists[t] for t in tokens if t in self.lists]
-        least = share(len(tokens), self.near)
-        if not tokens or len(lists) < least:
-            return []
-        lists.sort(key=len)
-        short = len(lists) - least + 1
-        # Lists of one leader each are merged faster by sorting.
-        merged = heapq.merge(*lists[:short]) if len(lists[short - 1]) > 1 else sorted(one[0] for one in lists[:short])
-        found = {leader: len(list(same)) for leader, same in groupby(merged)}
-        for at in range(short, len(lists)):
-            long = lists[at]
-            for leader, hits in list(found.items()):
-                place = bisect_left(long, leader)
-                if place < len(long) and long[place] == leader:
-                    found[leader] = hits + 1
-                elif hits + len(lists) - at - 1 < least:
-                    del found[leader]
-        return [(leader, hits) for leader, hits in found.items() if hits >= least]
-
-    def add(self, one: np.ndarray) -> None:
-        """Link a set with every similar set before it that is in another component."""
-        me, n, tokens = len(self.sets), len(one), one.tolist()
-        self.sets.append(one)
-        self.parent.append(me)
-        apart, home = 1 - self.percent / 100, None
-        near = [(1 - hits / (n + len(self.sets[self.groups[k][0]]) - hits), hits, k) for k, hits in self._search(tokens)]
-        for distance, hits, k in sorted(near):
-            leader, members = self.groups[k]
-            if 100 * hits >= self.percent * (n + len(self.sets[leader]) - hits):
-                home = home or (distance, k)
-                self.parent[self.root(leader)] = self.root(me)
-                continue
-            for out, other in members:
-                if self.root(other) == self.root(me):
-                    break
-                if out >= distance - apart - 1e-9:
-                    both = len(np.intersect1d(one, self.sets[other], assume_unique=True))
-                    if 100 * both >= self.percent * (n + len(self.sets[other]) - both):
-                        self.parent[self.root(other)] = self.root(me)
-        if home:
-            self.groups[home[1]][1].append((home[0], me))
-        elif n:
-            for token in tokens:
-                self.lists.setdefault(token, []).append(len(self.groups))
-            self.groups.append((me, []))
-
-
-def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the number of one set of its component, the same for all of them."""
-    found = Leaders(percent)
-    for one in sets:
-        found.add(one)
-    return np.array([found.root(i) for i in range(len(sets))], dtype=np.int64)
+    # Inverted lists, one after another, each sorted by set size; `place` is where a set's own entries lie.
+    tokens = np.concatenate([sets[i] for i in order])
+    owner = np.repeat(np.arange(len(order)), sizes)
+    by_token = np.argsort(tokens, kind="stable")
+    lists = owner[by_token]
+    tokens = tokens[by_token]
+    edge = np.flatnonzero(np.concatenate((tokens[1:] != tokens[:-1], [True]))) + 1
+    end = np.repeat(edge, np.diff(edge, prepend=0))
+    place = np.empty(len(by_token), dtype=np.int64)
+    place[by_token] = np.arange(len(by_token))
+    begin = np.concatenate(([0], np.cumsum(sizes)))
+    for x, n in enumerate(sizes):
+        own = place[begin[x]:begin[x + 1]]
+        rest = end[own] - own - 1
+        least = -(-2 * percent * n // (100 + percent))
+        own, rest = own[rest > 0], rest[rest > 0]
+        if not n or len(own) < least:
+            continue
+        own = own[np.argsort(rest, kind="stable")]
+        short = len(own) - least + 1
+        last = int(np.searchsorted(sizes, 100 * n // percent, side="right"))
+        found, hits, before = [], [], -1
+        for y in heapq.merge(*(lists[a + 1:end[a]].tolist() for a in own[:short])):
+            if y >= last:
+                break
+            if y == before:
+                hits[-1] += 1
+            else:
+                found.append(y)
+                hits.append(1)
+                before = y
+        here = root(x)
+        fresh = [k for k, y in enumerate(found) if root(y) != here]
+        if not fresh:
+            continue
+        found, hits = np.array(found)[fresh], np.array(hits)[fresh]
+        needed = -(-percent * (n + sizes[found]) // (100 + percent))
+        for k, a in enumerate(own[short:]):
+            if not len(found):
+                break
+            tail = lists[a + 1:end[a]]
+            at = np.searchsorted(tail, found)
+            hits = hits + (tail[np.minimum(at, len(tail) - 1)] == found)
+            alive = hits + (len(own) - short - k - 1) >= needed
+            if not alive.all():
+                found, hits, needed = found[alive], hits[alive], needed[alive]
+        for y in found[hits >= needed]:
+            parent[root(int(y))] = root(x)
+    label = np.empty(len(order), dtype=np.int64)
+    label[order] = order[[root(i) for i in range(len(order))]]
+    return label
 
 
 def _searcher(width: int, percent: int) -> Callable:
@@ -237,7 +218,7 @@ def _searcher(width: int, percent: int) -> Callable:
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """The component of every document under links of at least ``percent`` (above 50) Jaccard similarity.
+    """The component of every document under links of at least ``percent`` Jaccard similarity.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, whatever
     their names.  Returns one row per input row: ``doc_id``, ``n_shingles`` and

@@ -57,8 +57,8 @@ def test_same_components_as_all_pairs(spark, monkeypatch, seed, block):
     assert sorted(map(tuple, ngram_join.jaccard_components(docs).collect())) == components(rows)
 
 
-@given(st.lists(st.sets(st.integers(0, 14), max_size=14), max_size=25), st.sampled_from([55, 75, 90]))
-def test_leaders_lose_no_link(sets, percent):
+@given(st.lists(st.sets(st.integers(0, 14), max_size=14), max_size=25), st.sampled_from([50, 75, 90]))
+def test_search_loses_no_link(sets, percent):
     found = ngram_join.similar_components([np.array(sorted(s), dtype=np.uint64) for s in sets], percent)
     root = list(range(len(sets)))
     for i, a in enumerate(sets):
@@ -68,23 +68,6 @@ def test_leaders_lose_no_link(sets, percent):
     assert len(set(zip(found.tolist(), root))) == len(set(root)) == len(set(found.tolist()))
 
 
-def test_work_grows_with_the_size_of_a_group():
-    rng = np.random.default_rng(1)
-    base = rng.integers(0, 1 << 60, 300).astype(np.uint64)
-
-    def lookups(copies: int) -> int:
-        """Sets that had to be compared one by one, and leaders that all others are compared with."""
-        found = ngram_join.Leaders(75)
-        for _ in range(copies):
-            one = base.copy()
-            one[rng.integers(0, 300, 20)] = rng.integers(0, 1 << 60, 20)
-            found.add(np.unique(one))
-        assert len({found.root(i) for i in range(copies)}) == 1
-        return len(found.groups)
-
-    assert lookups(100) <= 3 and lookups(1600) <= 3
-
-
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (2, None), (None, "other")], "doc_id long, text string")
