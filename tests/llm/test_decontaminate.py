@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from inboxlens.llm.decontaminate import PassageIndex, benchmark_passages, passage_distance, without_passages
+from inboxlens.llm.decontaminate import PassageIndex, benchmark_passages, most_edits, passage_distance, without_passages
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +45,16 @@ def test_planted_passages(spark):
     assert benchmark_passages(table, benchmark.limit(0)).count() == 0 and benchmark_passages(table.limit(0), benchmark).count() == 0
 
 
+def exact_search(index: PassageIndex, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+    """Every (text, item) within the limit, by the edit distance of each item to the whole of each text."""
+    return {(i, k) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) for k, item in enumerate(index.words)
+            if passage_distance(item, words[a:b])[0] <= most_edits(len(item))}
+
+
 def test_every_length_is_found_with_a_fifth_of_its_words_edited():
     rng = random.Random(3)
     say = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    every, missed = 0, 0
     for size in range(3, 61):
         items = [say(size) for _ in range(20)]
         texts = []
@@ -58,4 +65,20 @@ def test_every_length_is_found_with_a_fifth_of_its_words_edited():
             texts.append(" ".join(say(rng.randrange(40)) + changed + say(40)))
         index = PassageIndex([(i, " ".join(t)) for i, t in enumerate(items)])
         (words, bounds), = text_words(pa.array(texts))
-        assert {(i, i) for i in range(20)} <= index.search(words, bounds).keys(), size
+        exact, found = exact_search(index, words, bounds), index.search(words, bounds).keys()
+        assert {(i, i) for i in range(20)} <= exact and found <= exact
+        assert len(found) >= 0.9 * len(exact), size
+        every, missed = every + len(exact), missed + len(exact - found)
+    assert missed <= 0.02 * every
+
+
+def test_items_with_a_common_opening_are_told_apart():
+    rng = random.Random(4)
+    say = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    opening = "which of the following statements about the".split()
+    items = [opening + say(rng.randrange(14, 30)) for _ in range(2000)]
+    index = PassageIndex([(i, " ".join(t)) for i, t in enumerate(items)])
+    (words, bounds), = text_words(pa.array([" ".join(say(50) + items[i] + say(50)) for i in range(20)]))
+    assert index.search(words, bounds).keys() == {(i, i) for i in range(20)}
+    windows = len(index.windows(words, bounds))
+    assert sum(1 for _ in index.candidates(words, bounds)) < 0.05 * windows * len(items)
