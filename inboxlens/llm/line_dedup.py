@@ -80,8 +80,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     found = found.select(F.col("doc_id").alias(own), F.col("text_key").alias(key), all_between("first", "last").alias(covered),
                          F.size(all_between("top", "bottom")).alias(count))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found[own]) & (F.xxhash64(docs["text"]) == found[key]), "left")
-    marked = F.transform(_units(F.col("text")), lambda u, at: F.struct(at.alias("at"), u["line"].alias("line"), u["text"].alias("text")))
-    left = F.filter(marked, lambda u: ~F.array_contains(F.col(covered), u["at"]))
+    marked = _units(F.col("text"))
+    # The units are bound to a name first: set difference and lookups by place take time in proportion to the lines.
+    left = F.transform(F.array(marked), lambda units: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(units) - 1), F.col(covered)), lambda at: units[at]))[0]
     # A unit begins a new line unless the one left before it stood in the same line.
     whole = F.transform(F.array(left), lambda kept: F.array_join(F.zip_with(
         kept, F.concat(F.array(F.lit(-1)), F.transform(kept, lambda u: u["line"])),

@@ -51,3 +51,10 @@ def test_long_passages_go_whatever_their_lines(spark):
     got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {d: (t, 0) for d, t in rows} | {
         2: ("c\nd", 1), 4: (f"g\n{say('More', 9)}\nh", 1), 6: ("k\nl", 2), 8: ("", 2)}
+
+
+def test_long_repeated_document(spark):
+    text = "\n".join(f"line {i} of a long text" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nan end of its own")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: (text, 0), 2: ("an end of its own", 60_000)}
