@@ -43,6 +43,8 @@ HOT = 10
 BLOCK_SHINGLES = 500_000
 #: Documents whose texts are needed are marked under so many hashed ids, whatever the corpus size.
 ID_MARKS = 1 << 24
+#: Leaders are sought in a block until so many were not linked with the group found so far.
+STRANGERS = 3
 
 
 def share(size, percent: int):
@@ -131,13 +133,44 @@ def _id_hash(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(ID_MARKS)).cast("int")
 
 
+def linked_by_leaders(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Marks sets that are all linked, directly or through others, found by comparing a few leaders with every set.
+
+    Each leader is a set that is not marked yet.  The search ends when ``STRANGERS`` of them were not linked with the marked sets.
+    """
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    tokens, ends = np.concatenate(sets), np.cumsum(sizes)
+    marked, left = np.zeros(len(sets), dtype=bool), sizes > 0
+    strangers = 0
+    while left.any() and strangers <= STRANGERS:
+        outside = np.flatnonzero(left)
+        leader = sets[outside[len(outside) // 2]]
+        held = leader[np.minimum(np.searchsorted(leader, tokens), len(leader) - 1)] == tokens
+        overlap = np.diff(np.concatenate(([0], np.cumsum(held)))[ends], prepend=0)
+        near = (100 + percent) * overlap >= percent * (sizes + len(leader))
+        if (near & marked).any():
+            marked |= near
+        else:
+            strangers += 1
+            marked = near if near.sum() > marked.sum() else marked
+        left &= ~near
+    return marked
+
+
 def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """A component label for each set, where sets with enough overlap share a component."""
+    """A component label for each set, where sets with enough overlap share a component.
+
+    Sets that leaders link are not searched for partners again; all others are, against every set.
+    """
     if not len(sets):
         return np.empty(0, np.int64)
-    order = np.argsort([len(s) for s in sets], kind="stable")
+    led = linked_by_leaders(sets, percent)
+    if 2 * led.sum() < len(sets):
+        led[:] = False
+    order = np.lexsort(([len(s) for s in sets], led))
     sizes = np.array([len(sets[i]) for i in order], dtype=np.int64)
-    parent = np.arange(len(order))
+    alone = len(order) - int(led.sum())
+    parent = np.minimum(np.arange(len(order)), alone)
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -145,7 +178,7 @@ def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
             i = parent[i]
         return i
 
-    # Inverted lists, one after another, each sorted by set size; `place` is where a set's own entries lie.
+    # Inverted lists, one after another, each in the order of the sets: by size, those with leaders last; `place` is where a set's own entries lie.
     tokens = np.concatenate([sets[i] for i in order])
     owner = np.repeat(np.arange(len(order)), sizes)
     by_token = np.argsort(tokens, kind="stable")
@@ -156,16 +189,17 @@ def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     place = np.empty(len(by_token), dtype=np.int64)
     place[by_token] = np.arange(len(by_token))
     begin = np.concatenate(([0], np.cumsum(sizes)))
-    for x, n in enumerate(sizes):
+    for x, n in enumerate(sizes[:alone]):
         own = place[begin[x]:begin[x + 1]]
         rest = end[own] - own - 1
-        least = -(-2 * percent * n // (100 + percent))
+        # Later sets are at least as large, but for those with leaders.
+        least = share(n, percent) if led.any() else -(-2 * percent * n // (100 + percent))
         own, rest = own[rest > 0], rest[rest > 0]
         if not n or len(own) < least:
             continue
         own = own[np.argsort(rest, kind="stable")]
         short = len(own) - least + 1
-        last = int(np.searchsorted(sizes, 100 * n // percent, side="right"))
+        last = int(np.searchsorted(sizes[:alone], 100 * n // percent, side="right")) if alone == len(order) else len(order)
         found, hits, before = [], [], -1
         for y in heapq.merge(*(lists[a + 1:end[a]].tolist() for a in own[:short])):
             if y >= last:

@@ -68,6 +68,17 @@ def test_search_loses_no_link(sets, percent):
     assert len(set(zip(found.tolist(), root))) == len(set(root)) == len(set(found.tolist()))
 
 
+def test_members_of_a_large_group_are_linked_by_few_comparisons():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 60, 300, dtype=np.uint64)
+    copies = [np.unique(np.concatenate((np.delete(base, rng.integers(0, 300, 20)), rng.integers(0, 1 << 60, 20, dtype=np.uint64))))
+              for _ in range(500)]
+    others = [np.unique(rng.integers(0, 1 << 60, 300, dtype=np.uint64)) for _ in range(20)]
+    assert ngram_join.linked_by_leaders(copies + others, 75).tolist() == [True] * 500 + [False] * 20
+    found = ngram_join.similar_components(copies + others, 75)
+    assert len(set(found[:500])) == 1 and len(set(found)) == 21
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (2, None), (None, "other")], "doc_id long, text string")
