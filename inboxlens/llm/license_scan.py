@@ -29,6 +29,12 @@ NOTICES = (
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "gnu general 2"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.", "gnu lesser 3"),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", "gnu affero 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1.", "gnu lesser 2.1"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted.", "permission purpose fee granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered public domain"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software.", "neither name contributors endorse"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License.", "bsd 3-clause"),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License.", "bsd 2-clause"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla 2.0"),
@@ -44,21 +50,26 @@ TITLES = (
       (("GPL", "", "23"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")) for n in numbers
       for how, end in ((", version ", ""), (" v", ""), (" v", ".0"))),
     ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("ISC", "ISC License"), ("EPL-2.0", "Eclipse Public License 2.0"), ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"), ("LGPL-2.1", "GNU Lesser General Public License v2.1"),
     ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
     *((name, f"SPDX-License-Identifier: {name}{end}") for name in dict.fromkeys(n[0] for n in NOTICES)
       for end in (("", "-only", "-or-later") if "GPL" in name else ("",))),
 )
 _FORMS = NOTICES + tuple((name, text, "") for name, text in TITLES)
 #: Only sentences with one of these are compressed.
-CUES = re.compile(r"licen[sc]e|permission[\s#*/;%>-]+is[\s#*/;%>-]+hereby|released[\s#*/;%>-]+under|public[\s#*/;%>-]+domain", re.IGNORECASE)
+CUES = re.compile(r"licen[sc]e|permission[\s#*/;%>-]+is[\s#*/;%>-]+hereby|released[\s#*/;%>-]+under|public[\s#*/;%>-]+domain|hereby[\s#*/;%>-]+granted|neither[\s#*/;%>-]+the[\s#*/;%>-]+name", re.IGNORECASE)
 #: A notice may be wrapped over so many lines.
 WRAPPED = 4
 #: At most this share of a notice's words may be missing from the sentence.
 MISSING = 0.4
+#: Such a word added to a notice, or up to ``BEFORE`` words ahead of it, says that the license does not hold.
+DENIALS = {"not", "never", "no", "isn't", "neither", "nor", "unlike", "than", "instead", "except", "formerly", "previously", "incompatible"}
+BEFORE = 8
 
 _SENTENCES = re.compile(r"(?<=[.!?])[^\S\n]+(?=[A-Z])")
 _MARGIN = re.compile(r"^[\s#*/;%>-]+")
-_WORDS = re.compile(r"[\w.-]*\w")
+_WORDS = re.compile(r"[\w.'-]*\w")
 
 
 @lru_cache(maxsize=1)
@@ -83,8 +94,12 @@ def match_notice(block: str) -> tuple[str, float, list[str]] | None:
         usual = [w.lower() for w in _WORDS.findall(text)]
         if not keys and f" {' '.join(usual)} " not in f" {' '.join(words)} ":
             continue
-        changes = [(op, usual[a:b], words[c:d]) for op, a, b, c, d in
-                   difflib.SequenceMatcher(None, usual, words, autojunk=False).get_opcodes() if op != "equal"]
+        steps = difflib.SequenceMatcher(None, usual, words, autojunk=False).get_opcodes()
+        kept = [(c, d) for op, _, _, c, d in steps if op == "equal"]
+        changes = [(op, usual[a:b], words[c:d]) for op, a, b, c, d in steps if op != "equal"]
+        if kept and any(w in DENIALS for op, _, _, c, d in steps if op != "equal"
+                        for w in words[max(c, kept[0][0] - BEFORE):min(d, kept[-1][1])]):
+            continue
         gone = sum(len(old) for _, old, _ in changes)
         if set(keys.split()) <= set(words) and gone <= MISSING * len(usual):
             return name, share, [f"-{w}" for _, old, _ in changes for w in old] + [f"+{w}" for _, _, new in changes for w in new]

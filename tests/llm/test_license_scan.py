@@ -17,6 +17,14 @@ def test_changed_wordings():
     assert match_notice("Licensed under the terms of a private agreement.") is None
 
 
+def test_denied_and_compared_licenses():
+    names = lambda text: [match[0] for _, match in notices(text)]
+    assert names("This file is not licensed under the Apache License, Version 2.0.") == []
+    assert names("Unlike the MIT License, our terms forbid resale.") == []
+    assert names("It was formerly released under the BSD 3-Clause License.") == []
+    assert names("We chose the Apache License 2.0, not a license of our own.") == ["Apache-2.0"]
+
+
 def test_documents(spark):
     texts = [None, "", "No notice here.", "First.\nReleased under the MIT License.\nThen more. Licensed under CC BY-SA 4.0.",
              "word " * 100_000 + "\nReleased under the BSD 3-Clause License.", "Released under the MIT License."]
