@@ -3,19 +3,20 @@
 The lexicon is learned from labelled documents: whole words and word beginnings
 that toxic documents hold far more often than others, weighted by log odds.
 Letters of other scripts and digits that pass for Latin letters are folded
-first.  Exception phrases cancel the terms inside them.
+first, as are full-width letters, accents and characters without width.  Exception phrases cancel the terms inside them.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.scratch import Scratch, free_name, read_table
@@ -24,6 +25,10 @@ from inboxlens.llm.scratch import Scratch, free_name, read_table
 TRAINING_ROWS = 12_000
 #: From this score on a document counts as toxic.
 THRESHOLD = 0.7
+#: A term is learned if at least so many toxic documents hold it and chance explains their share too badly: the
+#: likelihood ratio statistic G, which exceeds 15 for one in 10,000 terms that say nothing.
+LEAST_DOCUMENTS = 4
+LEAST_EVIDENCE = 15.0
 #: More repeats of one word in one document say nothing new about it.
 REPEATS = 9
 #: Harmless phrases that hold a word which is an insult elsewhere.
@@ -35,13 +40,18 @@ _LOOKALIKES = str.maketrans({
     "х": "x", "і": "i", "ј": "j", "ѕ": "s", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p",
     "τ": "t", "υ": "u", "χ": "x", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
 })
+# Accents set apart from their letters, soft hyphens, and characters without width.
+_UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]")
 _SIGNS = re.compile(r"[@$](?=[^\W\d_])")
 _GAPS = re.compile(r"[\W_]+")
 
 
 def fold(text: str | None) -> str:
     """Lower-cased words with lookalikes replaced, a space before and after each."""
-    text = _SIGNS.sub(lambda m: "a" if m[0] == "@" else "s", (text or "").lower())
+    text = text or ""
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text))
+    text = _SIGNS.sub(lambda m: "a" if m[0] == "@" else "s", text.lower())
     return " " + _GAPS.sub(" ", text.translate(_LOOKALIKES)).strip() + " "
 
 
@@ -53,13 +63,13 @@ def _terms(word: str) -> Iterator[str]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    clean, toxic, documents = Counter(), Counter(), Counter()
+    clean, toxic, documents, harmless = Counter(), Counter(), Counter(), Counter()
 
     def rows() -> pa.RecordBatch:
         terms = list(clean.keys() | toxic.keys())
         return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(
-            pa.array([c[t] for t in terms], pa.int64()) for c in (clean, toxic, documents))],
-            names=["term", "clean", "toxic", "documents"])
+            pa.array([c[t] for t in terms], pa.int64()) for c in (clean, toxic, documents, harmless))],
+            names=["term", "clean", "toxic", "documents", "harmless"])
 
     for batch in batches:
         for text, label in zip(batch.column(0), batch.column(1)):
@@ -67,15 +77,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for word, n in Counter(fold(text.as_py()).split()).items():
                 own.update(dict.fromkeys(_terms(word), min(n, REPEATS)))
             (toxic if label.as_py() == 1 else clean).update(own)
-            if label.as_py() == 1:
-                documents.update(own.keys())
+            (documents if label.as_py() == 1 else harmless).update(own.keys())
             if len(clean) + len(toxic) > 200_000:
                 yield rows()
-                for c in (clean, toxic, documents):
+                for c in (clean, toxic, documents, harmless):
                     c.clear()
     yield rows()
 
 
+def _evidence(clean: int, toxic: int) -> Column:
+    """Likelihood ratio statistic of a term's ``documents`` that are toxic and its ``harmless`` ones against the share of each kind."""
+    held = F.col("documents") + F.col("harmless")
+    return sum(2 * F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) * (clean + toxic) / (held * max(1, n)))
+               for c, n in (("documents", toxic), ("harmless", clean)))
+
+
 def choose_terms(counts: dict[str, tuple[int, int, int]], clean: int, toxic: int) -> dict[str, float]:
     """Weights of the terms to match, from occurrences in ``clean`` and ``toxic`` documents and the toxic ones that hold it.
 
@@ -134,9 +150,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     sample = scratch.keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sum(n for k, n in sizes.items() if k != 1)
-    counts = (sample.mapInArrow(_count_terms, "term string, clean long, toxic long, documents long").groupBy("term")
-              .agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "documents")])
-              .where((F.col("documents") >= max(3, 0.03 * toxic)) & (F.col("toxic") * (clean + 1) > 5 * F.col("clean") * (toxic + 1))))
+    counts = (sample.mapInArrow(_count_terms, "term string, clean long, toxic long, documents long, harmless long").groupBy("term")
+              .agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "documents", "harmless")])
+              .where((F.col("documents") >= LEAST_DOCUMENTS) & (_evidence(clean, toxic) >= LEAST_EVIDENCE) & (F.col("toxic") * (clean + 1) > 5 * F.col("clean") * (toxic + 1))))
     weights = choose_terms({r["term"]: (r["clean"], r["toxic"], r["documents"]) for r in counts.collect()}, clean, toxic)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

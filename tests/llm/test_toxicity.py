@@ -25,6 +25,20 @@ def test_fold():
     assert fold("Іd1оt, YOU!") == " idiot you " and fold(None) == "  " and fold("$cum b@g @ 5") == " scum bag s "
 
 
+def test_fold_full_width_accented_and_unseen_characters():
+    assert fold("\uff29\uff44\uff49\uff4f\uff54 \u00eddi\u00f6t i\u200bd\u00adiot") == " idiot idiot idiot "
+
+
+def test_rare_but_clear_insult_is_learned(spark):
+    # Made-up insults: one in nearly all toxic texts, one in 16 of 708.
+    rows = [(i, f"plain words {i} " + ("grumblor" if i % 3 == 0 else "") + (" quibbert" if i % 270 == 0 else ""), int(i % 3 == 0))
+            for i in range(2100)]
+    rows += [(3000 + i, f"some quibbert {i}", 1) for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights, _ = learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert any(" quibbert ".startswith(t) for t in weights) and not any(" plain ".startswith(t) for t in weights)
+
+
 def test_exceptions_cancel_terms():
     lexicon = Lexicon({" trash ": 5.0})
     assert lexicon.features("the trash")[1] > 0 and lexicon.features("the trash can")[1] == 0
