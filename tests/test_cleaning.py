@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from inboxlens.models.logit import fit_logit, fit_statistics
+from inboxlens.operators import features
 from inboxlens.plans import jobs, modelling
+from inboxlens.schemas import ACTIVITY, ACTIVITY_SCHEMA, CAMPAIGNS, CAMPAIGNS_SCHEMA, MEMBERS, MEMBERS_SCHEMA
 
 
 def test_cleaning_clean_tables_changes_nothing(spark, odd_dir, tmp_path):
@@ -25,3 +29,24 @@ def test_refit_equals_a_single_fit(spark, sf_dir):
     stats = fit_statistics(fit_logit(table)).first()
     assert (row.n_obs, row.successes) == (stats.n_obs, stats.successes)
     assert abs(row.log_likelihood - stats.log_likelihood) < 1e-9
+
+
+def test_refits_measure_the_campaigns_once(spark, tmp_path, monkeypatch):
+    def write(name, schema, rows):
+        plain = [tuple(r.get(c) for c in schema.names) for r in rows]
+        spark.createDataFrame(plain, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    write(CAMPAIGNS, CAMPAIGNS_SCHEMA, [
+        {"id": f"c{i}", "emails_sent": 10 + i, "recipients_list_id": "ab"[i % 2], "send_time": datetime(2016, i, 5),
+         "report_summary_click_rate": i / 100} for i in (1, 2, 3, 4, 5, 6, 7, 8, 8)])
+    write(MEMBERS, MEMBERS_SCHEMA, [{"id": "p1", "list_id": "a", "stats_avg_click_rate": 0.1},
+                                    {"id": "p1", "list_id": "b", "stats_avg_click_rate": 0.2}])
+    write(ACTIVITY, ACTIVITY_SCHEMA, [{"action": "click", "campaign_id": "c3", "email_id": "p1", "timestamp": datetime(2016, 3, 6)}])
+    measured = []
+    reach = features.engaged_campaign_reach
+    monkeypatch.setattr(features, "engaged_campaign_reach", lambda *args: measured.append(args) or reach(*args))
+    cutoffs = ["2016-05-01 00:00:00", "2016-12-01 00:00:00"]
+    rows = modelling.success_model_refits(spark, str(tmp_path), cutoffs, [0.025, 0.035], excluded_lists=["b"]).collect()
+    assert {(r.cutoff.month, r.threshold, r.n_obs, r.successes) for r in rows} == {
+        (5, 0.025, 2, 1), (5, 0.035, 2, 1), (12, 0.025, 4, 3), (12, 0.035, 4, 3)}
+    assert len(measured) == 1
