@@ -18,12 +18,12 @@ from inboxlens.schemas import ACTIVITY, CAMPAIGNS, DUPLICATE_CHECK_COLUMNS, MEMB
 def find_duplicates(df: DataFrame, cols: Sequence[str], count_col: str = "dup_count") -> DataFrame:
     """Value combinations of ``cols`` held by two or more rows, with their row count.
 
-    NULL equals NULL and values compare exactly as stored.  The grouping is a
-    plain hash aggregate with a map-side partial count, so a combination that
-    repeats very often costs no more than one that repeats twice.
+    NULL equals NULL and values compare exactly as stored.  Almost every row is a
+    combination of its own, so counting before the shuffle would hold a whole input
+    split in memory and save nothing: equal rows are brought together first.
     """
-    cols = list(cols)
-    return (df.groupBy(*[F.col(f"`{c}`") for c in cols])
+    keys = [F.col(f"`{c}`") for c in cols]
+    return (df.repartition(*keys).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))
 
