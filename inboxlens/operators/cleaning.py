@@ -17,9 +17,10 @@ def sort_out(df: DataFrame, table: str) -> DataFrame:
 
     Activity without a person or a time is quarantined.  Of a member's snapshots on
     one list all but the latest are outdated; a NULL ``last_changed`` is the earliest,
-    and rows tied for the latest all stay.
+    and rows tied for the latest all stay.  Few rows have copies, so they are brought
+    together before any are dropped: no task holds the rows of a whole input split.
     """
-    rows = df.distinct()
+    rows = df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
     if table == ACTIVITY:
         bad = F.col("email_id").isNull() | F.col("timestamp").isNull()
         return rows.withColumn(FATE, F.when(bad, QUARANTINED).otherwise(KEPT))

@@ -6,8 +6,8 @@ from datetime import datetime
 
 import pytest
 
-from inboxlens.operators import quality
-from inboxlens.schemas import ACTIVITY_SCHEMA
+from inboxlens.operators import cleaning, quality
+from inboxlens.schemas import ACTIVITY, ACTIVITY_SCHEMA
 
 
 @pytest.fixture
@@ -30,3 +30,11 @@ def test_duplicates(spark, activity_path, capsys):
     capsys.readouterr()
     found.explain()
     assert groups_after_shuffle(capsys.readouterr().out.partition("== Initial Plan ==")[0])
+
+
+def test_cleaning(spark, activity_path, capsys):
+    kept = cleaning.sort_out(spark.read.parquet(activity_path), ACTIVITY)
+    assert sorted((r.action or "", r[cleaning.FATE]) for r in kept.collect()) == [("", "quarantined"), ("click", "kept"), ("open", "kept")]
+    capsys.readouterr()
+    kept.explain()
+    assert groups_after_shuffle(capsys.readouterr().out.partition("== Initial Plan ==")[0])
