@@ -164,8 +164,13 @@ _DUP_COLUMNS = DUPLICATE_CHECK_COLUMNS[ACTIVITY]
 
 def start_activity_duplicates(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                               processing_time: str | None = None) -> StreamingQuery:
-    """Count copies of activity rows as they arrive, however far apart; only repeated rows are written."""
-    counts = stream.groupBy(*_DUP_COLUMNS).agg(F.count(F.lit(1)).alias("dup_count")).where("dup_count > 1")
+    """Count copies of activity rows as they arrive, however far apart; only repeated rows are written.
+
+    Few rows have copies, so they are brought together before they are counted: no
+    task holds the rows of a whole input split.
+    """
+    counts = (stream.repartition(*_DUP_COLUMNS).groupBy(*_DUP_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("dup_count")).where("dup_count > 1"))
     return _changelog(counts, out_dir, checkpoint, available_now, processing_time, "activity_duplicates")
 
 

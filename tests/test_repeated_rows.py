@@ -8,6 +8,8 @@ import pytest
 
 from inboxlens.operators import cleaning, quality
 from inboxlens.schemas import ACTIVITY, ACTIVITY_SCHEMA
+from inboxlens.streaming import reports
+from inboxlens.streaming.source import activity_stream
 
 
 @pytest.fixture
@@ -38,3 +40,13 @@ def test_cleaning(spark, activity_path, capsys):
     capsys.readouterr()
     kept.explain()
     assert groups_after_shuffle(capsys.readouterr().out.partition("== Initial Plan ==")[0])
+
+
+def test_stream(spark, activity_path, tmp_path, capsys):
+    query = reports.start_activity_duplicates(activity_stream(spark, activity_path), str(tmp_path / "out"), str(tmp_path / "progress"))
+    query.awaitTermination()
+    found = reports.read_activity_duplicates(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.action or "", r.dup_count) for r in found) == [("", 2), ("open", 3)]
+    capsys.readouterr()
+    query.explain()
+    assert groups_after_shuffle(capsys.readouterr().out)
