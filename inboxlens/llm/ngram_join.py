@@ -9,9 +9,9 @@ expanded into all of its pairs.
    shingles in that order, so only those travel through the shuffle.
 2. A set without enough shared first shingles has no partner and leaves.  The
    others meet in blocks: of the sets that hold a shingle, one is the hub, and
-   all of them go to that hub's block.
+   they go to that hub's block, unless they share too little through it.
 3. A block searches its inverted lists with DivideSkip: a partner must occur in
-   at least T of a set's lists, so the few shortest lists are heap-merged for
+   at least T of a set's lists, so the few shortest lists are merged for
    candidates and the long ones are only probed by binary search.
 4. A group too large for one block is cut into pieces that all hold its hub.  Only
    sets that are not linked with the hub within their piece meet the other pieces.
@@ -19,8 +19,8 @@ expanded into all of its pairs.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
 from inboxlens.llm.scratch import Scratch, read_table
-from inboxlens.llm.shingles import mix, shingle_sets
+from inboxlens.llm.shingles import counted_shingle_sets, mix, shingle_sets
 
-#: Shingles are counted in this many hashed buckets, whatever the corpus size.
-COUNT_BUCKETS = 1 << 18
+#: Shingles are counted by so many leading bits of their hash, whatever the corpus size.
+COUNT_BITS = 18
+#: The counts of so many neighbouring buckets travel as one row.
+COUNTS_A_ROW = 256
 #: One in so many shingles is sent beyond the shortest sufficient prefix, to demand more shared ones.
 SPARE = 12
 #: Shingles in buckets with so many times the mean count are taken as shared without a look.
@@ -43,6 +45,10 @@ HOT = 10
 BLOCK_SHINGLES = 500_000
 #: Documents whose texts are needed are marked under so many hashed ids, whatever the corpus size.
 ID_MARKS = 1 << 24
+#: A block unpacks so many texts at a time.
+TEXTS_AT_ONCE = 50
+#: So many long lists are probed at once.
+PROBED = 64
 #: Leaders are sought in a block until so many were not linked with the group found so far.
 STRANGERS = 3
 
@@ -57,7 +63,7 @@ def spare(size):
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(40)).astype(np.int64) % COUNT_BUCKETS
+    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
 def _digest(one: np.ndarray) -> int:
@@ -70,42 +76,53 @@ def _digest(one: np.ndarray) -> int:
 def _bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles of all documents by hashed bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_BUCKETS, dtype=np.int64)
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for one in shingle_sets(batch.column(0), width):
                 np.add.at(total, _bucket(one), 1)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
+        rows = total.reshape(-1, COUNTS_A_ROW)
+        held = np.flatnonzero(rows.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array([rows[i].tobytes() for i in held], pa.binary())], names=["row", "counts"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()
-    total = np.zeros(COUNT_BUCKETS, dtype=np.int64)
-    total[found.bucket.to_numpy(dtype=np.int64)] = found.n.to_numpy(dtype=np.int64)
-    return total
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.frombuffer(b"".join(rows.counts), dtype=np.int64).reshape(-1, COUNTS_A_ROW).sum(axis=0)
+        return pd.DataFrame({"row": rows.row[:1], "counts": [total.tobytes()]})
+
+    kind = "row long, counts binary"
+    found = docs.select("text").mapInArrow(count, kind).groupBy("row").applyInPandas(add, kind).toPandas()
+    total = np.zeros(((1 << COUNT_BITS) // COUNTS_A_ROW, COUNTS_A_ROW), dtype=np.int64)
+    for row, counts in zip(found.row, found.counts):
+        total[row] = np.frombuffer(counts, dtype=np.int64)
+    return total.ravel()
 
 
 def _signer(counts, width: int, percent: int) -> Callable:
-    """Per document: the size and 64-bit digest of its set, its first shingles from rare to common, and how many are not hot."""
+    """Per document: its words, the size and 64-bit digest of its set, its first shingles from rare to common, and how many are not hot.
+
+    A shingle is sent as its bucket's rank among all buckets, followed by the rest of its hash, so that sorting puts rare ones first.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = counts.value
-        hot = HOT * max(1.0, load.mean())
+        load, rest = counts.value, np.uint64(64 - COUNT_BITS)
+        rank = np.empty(len(load), dtype=np.uint64)
+        rank[np.argsort(load, kind="stable")] = np.arange(len(load), dtype=np.uint64)
+        rank, hot = rank << rest, np.uint64((load < HOT * max(1.0, load.mean())).sum())
         for batch in batches:
-            sizes, digests, firsts, cold = [], [], [], []
-            for one in shingle_sets(batch.column(1), width):
+            words, sizes, digests, firsts, cold = [], [], [], [], []
+            for length, one in counted_shingle_sets(batch.column(1), width):
                 n = len(one)
+                words.append(length)
                 sizes.append(n)
                 digests.append(_digest(one))
                 first = n - share(n, percent) + spare(n) if n else 0
-                loads = load[_bucket(one)]
-                order = np.lexsort((one, loads))[:first]
-                firsts.append(one[order].view(np.int64))
-                cold.append(int(np.searchsorted(loads[order], hot)))
+                ranked = np.sort(rank[_bucket(one)] | (one & ((np.uint64(1) << rest) - np.uint64(1))))[:first]
+                firsts.append(ranked.view(np.int64))
+                cold.append(int(np.searchsorted(ranked >> rest, hot)))
             ends = np.cumsum([0, *map(len, firsts)])
             values = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
+                [batch.column(0), pa.array(words, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64())), pa.array(cold, pa.int32())],
-                names=["doc_id", "n", "sig", "firsts", "cold"])
+                names=["doc_id", "words", "n", "sig", "firsts", "cold"])
     return sign
 
 
@@ -189,6 +206,8 @@ def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     place = np.empty(len(by_token), dtype=np.int64)
     place[by_token] = np.arange(len(by_token))
     begin = np.concatenate(([0], np.cumsum(sizes)))
+    # Numbered lists and their sets in one ascending sequence: a binary search tells whether a list holds a set.
+    entries = end * len(order) + lists
     for x, n in enumerate(sizes[:alone]):
         own = place[begin[x]:begin[x + 1]]
         rest = end[own] - own - 1
@@ -200,31 +219,22 @@ def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
         own = own[np.argsort(rest, kind="stable")]
         short = len(own) - least + 1
         last = int(np.searchsorted(sizes[:alone], 100 * n // percent, side="right")) if alone == len(order) else len(order)
-        found, hits, before = [], [], -1
-        for y in heapq.merge(*(lists[a + 1:end[a]].tolist() for a in own[:short])):
-            if y >= last:
-                break
-            if y == before:
-                hits[-1] += 1
-            else:
-                found.append(y)
-                hits.append(1)
-                before = y
+        lengths = end[own[:short]] - own[:short] - 1
+        inner = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        found, hits = np.unique(lists[np.repeat(own[:short] + 1, lengths) + inner], return_counts=True)
         here = root(x)
-        fresh = [k for k, y in enumerate(found) if root(y) != here]
+        fresh = [k for k, y in enumerate(found[:np.searchsorted(found, last)].tolist()) if root(y) != here]
         if not fresh:
             continue
-        found, hits = np.array(found)[fresh], np.array(hits)[fresh]
+        found, hits = found[fresh], hits[fresh]
         needed = -(-percent * (n + sizes[found]) // (100 + percent))
-        for k, a in enumerate(own[short:]):
+        for k in range(short, len(own), PROBED):
+            alive = hits + (len(own) - k) >= needed
+            found, hits, needed = found[alive], hits[alive], needed[alive]
             if not len(found):
                 break
-            tail = lists[a + 1:end[a]]
-            at = np.searchsorted(tail, found)
-            hits = hits + (tail[np.minimum(at, len(tail) - 1)] == found)
-            alive = hits + (len(own) - short - k - 1) >= needed
-            if not alive.all():
-                found, hits, needed = found[alive], hits[alive], needed[alive]
+            sought = end[own[k:k + PROBED], None] * len(order) + found
+            hits = hits + (entries[np.minimum(np.searchsorted(entries, sought), len(entries) - 1)] == sought).sum(axis=0)
         for y in found[hits >= needed]:
             parent[root(int(y))] = root(x)
     label = np.empty(len(order), dtype=np.int64)
@@ -234,8 +244,8 @@ def similar_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _searcher(width: int, percent: int) -> Callable:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = map(zstandard.ZstdDecompressor().decompress, rows.packed)
-        sets = [one for text in texts for one in shingle_sets(pa.array([text.decode()], pa.large_string()), width)]
+        texts = map(bytes.decode, map(zstandard.ZstdDecompressor().decompress, rows.packed))
+        sets = [one for some in batched(texts, TEXTS_AT_ONCE) for one in shingle_sets(pa.array(some, pa.large_string()), width)]
         # Rows that share a doc_id, or have none, may bring each other's texts along.
         own = np.array([_digest(s) == sig for s, sig in zip(sets, rows.sig)])
         rows, sets = rows[own], [s for s, mine in zip(sets, own) if mine]
@@ -251,7 +261,7 @@ def _searcher(width: int, percent: int) -> Callable:
     return search
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, with_words: bool = False) -> DataFrame:
     """The component of every document under links of at least ``percent`` Jaccard similarity.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, whatever
@@ -260,7 +270,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     or hold no words have no shingles and link with nothing.  Repeated rows link
     with each other like any copies.  A row without doc_id takes part, and its
     component_id is null if no linked document has one.  An empty table gives an
-    empty result.
+    empty result.  ``with_words`` adds ``n_words``, the length of the text.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "jaccard")
@@ -268,7 +278,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = spark.sparkContext.broadcast(_bucket_counts(docs, width))
     signed = scratch.keep(docs.mapInArrow(_signer(counts, width, percent),
-                                          f"doc_id {id_type}, n long, sig long, firsts array<long>, cold int"), "signed")
+                                          f"doc_id {id_type}, words long, n long, sig long, firsts array<long>, cold int"), "signed")
     classes = scratch.keep(signed.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n")),
                            "classes")
 
@@ -281,11 +291,16 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
 
     # Sets that share enough of them.  Of the sets with a shingle, the one that shares most is the hub.
     held = scratch.keep(shared.groupBy("sig").agg(F.collect_set("token").alias("tokens")).join(classes, "sig")
-                        .where(f"size(tokens) >= 1 + ((n * {percent} + 99) div 100) div {SPARE}"), "held")
+                        .withColumn("least", F.expr(f"1 + ((n * {percent} + 99) div 100) div {SPARE}")).where("size(tokens) >= least"), "held")
     pairs = held.select("sig", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
     hubs = scratch.keep(pairs.groupBy("token").agg(F.max(F.struct("held", "sig")).getField("sig").alias("hub")), "hubs")
-    members = scratch.keep(pairs.join(hubs, "token").select("hub", "sig").distinct()
-                           .join(held.select("sig", "n", "first_id"), "sig"), "members")
+    # Partners share at least `least` shingles.  If each leaves the hubs of fewer than half of them, they still meet at another.
+    rising = Window.partitionBy("sig").orderBy("through", "hub").rowsBetween(Window.unboundedPreceding, 0)
+    joined = scratch.keep(pairs.join(hubs, "token").groupBy("hub", "sig").agg(F.count("*").alias("through"))
+                          .join(held.select("sig", "n", "first_id", "least"), "sig").withColumn("left", F.sum("through").over(rising))
+                          .where("hub = sig or 2 * left >= least").select("hub", "sig", "n", "first_id"), "joined")
+    company = joined.where("hub != sig").select("hub").distinct()
+    members = scratch.keep(joined.join(company, "hub", "left_semi"), "members")
 
     # Small hub groups fill blocks together.  A large one is cut into pieces, and its hub goes to each of them.
     total = members.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
@@ -318,10 +333,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     named = classes.join(roots, classes.sig == roots.node, "left").select("sig", "first_id", F.coalesce("root", "sig").alias("root"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     resolved = scratch.keep(named.join(lowest, "root").select("sig", "component_id"), "resolved")
-    scratch.drop("held", "hubs", "members", "large", "wanted", "classes", "links", "met")
-    return (signed.select("doc_id", "sig", "n").join(resolved, "sig", "left")
+    scratch.drop("held", "hubs", "joined", "members", "large", "wanted", "classes", "links", "met")
+    return (signed.select("doc_id", "words", "sig", "n").join(resolved, "sig", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    *([F.col("words").alias("n_words")] if with_words else [])))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """``key`` and ``cluster`` of each row, equal for texts linked by 0.75 or more of their five-word shingles."""
+    """``key``, ``words`` and ``cluster`` of each row; texts linked by 0.75 or more of their five-word shingles share a cluster."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.lower("text").alias("text"))
-    return jaccard_components(keyed).select(F.col("doc_id").alias("key"), F.col("component_id").alias("cluster")).distinct()
+    return jaccard_components(keyed, with_words=True).select(
+        F.col("doc_id").alias("key"), F.col("component_id").alias("cluster"), F.col("n_words").alias("words")).distinct()
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, keep_near_copies_apart: bool = False) -> DataFrame:
@@ -74,9 +75,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, keep_near_copies_a
     empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    sized = scratch.keep(_sized(docs), "sized")
     if keep_near_copies_apart:
-        sized = scratch.keep(sized.drop("cluster").join(near_copies(docs), "key"), "clustered")
+        # The join on shingles reads every word anyway, so it counts them too.
+        sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("key")).join(near_copies(docs), "key")
+    else:
+        sized = _sized(docs)
+    sized = scratch.keep(sized, "sized")
     shards = max(1, math.ceil(sized.count() / SHARD_DOCUMENTS))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,7 @@ shingle, its whole word sequence; a text without words has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-#: Texts are hashed in slices of about this many bytes, so the work arrays stay small.
-SLICE_BYTES = 2_000_000
+#: What each byte adds to the hash of its word.
+_VALUE = _LOWER.astype(np.uint64) + np.uint64(1)
+
+#: Texts are hashed in slices of about this many bytes, so the work arrays stay in the processor's cache.
+SLICE_BYTES = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,17 +41,24 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+@cache
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_PRIME, 2 * SLICE_BYTES), _powers(_INVERSE, 2 * SLICE_BYTES)
+
+
 def word_hashes(data: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start offset of every word in a byte buffer, in order; ``between`` marks the bytes outside words."""
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    low = _LOWER[data]
-    inside = np.concatenate(([False], ~between[low], [False]))
+    n = len(data)
+    inside = np.zeros(n + 2, dtype=bool)
+    np.take(~between[_LOWER], data, out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    total = np.zeros(len(low) + 1, dtype=np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * _powers(_PRIME, len(low)), out=total[1:])
-    value = (total[ends] - total[starts]) * _powers(_INVERSE, len(low))[starts]
+    powers, inverses = _slice_powers() if n <= 2 * SLICE_BYTES else (_powers(_PRIME, n), _powers(_INVERSE, n))
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_VALUE[data] * powers[:n], out=total[1:])
+    value = (total[ends] - total[starts]) * inverses[starts]
     return mix(value + (ends - starts).astype(np.uint64)), starts
 
 
@@ -75,8 +86,21 @@ def _joined(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield joined, np.concatenate(([0], inner + np.arange(1, last - first), [len(joined) + 1]))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; ``np.unique`` hashes integers, which takes several times as long as sorting them."""
+    values = np.sort(values)
+    fresh = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=fresh[1:])
+    return values[fresh]
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order; a null text has none."""
+    return (one for _, one in counted_shingle_sets(texts, width))
+
+
+def counted_shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of words of each text, in order, with its sorted distinct shingle hashes."""
     factors = _powers(np.uint64(0xD6E8FEB86659FD93), width + 1)[1:]
     for data, begins in _joined(texts):
         words, starts = word_hashes(data)
@@ -87,12 +111,12 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
         rolled = mix(rolled)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= width:
-                yield np.unique(rolled[a:b - width + 1])
+                yield b - a, _distinct(rolled[a:b - width + 1])
             elif b > a:
                 short = (words[a:b] * factors[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-                yield mix(np.array([short], dtype=np.uint64))
+                yield b - a, mix(np.array([short], dtype=np.uint64))
             else:
-                yield np.empty(0, np.uint64)
+                yield 0, np.empty(0, np.uint64)
 
 
 # Bytes of characters beyond ASCII belong to words; ASCII punctuation and control characters do not.

@@ -79,6 +79,24 @@ def test_members_of_a_large_group_are_linked_by_few_comparisons():
     assert len(set(found[:500])) == 1 and len(set(found)) == 21
 
 
+def test_long_lists_are_probed_together(monkeypatch):
+    rng = np.random.default_rng(7)
+    bases = [np.unique(rng.integers(0, 1 << 60, 400, dtype=np.uint64)) for _ in range(30)]
+    sets = bases + [np.sort(one[10:]) for one in bases]
+    search, calls = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda *args, **named: calls.append(1) or search(*args, **named))
+    found = ngram_join.similar_components(sets, 75)
+    assert found[:30].tolist() == found[30:].tolist() and len(set(found)) == 30
+    assert len(calls) < 15 * len(sets)
+
+
+def test_words_are_counted_along_the_way(spark):
+    texts = [None, "", " \n", "One", "a\tb  c\n", "é\u00a0É x", "x " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_words"] for r in ngram_join.jaccard_components(docs, with_words=True).collect()}
+    assert got == dict(enumerate([0, 0, 0, 1, 3, 2, 5000]))
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (2, None), (None, "other")], "doc_id long, text string")
