mailing_frequency_effect: reduce the person-months once

Symptom: The report shuffled several times its input. Over 3.6 million deliveries and 3.3 million actions (0.15 GB) it had written 935 MB of shuffle data when it ran out of its 0.9 GB of disk.
Evidence: The join for the standard errors dropped NULL lists, so its copy of the plan differed from the one for the effects and joined deliveries to clicks again. Each copy also shuffled the deliveries once to drop repeats and once more for the join.
Fix: Both uses now share one plan, in which people with equal sums are one row. Repeats are dropped in the partitions and sort order that the join needs anyway.
Effect: at 1 GB of input CPU 1090 -> 534 s, shuffle 10.71 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.99 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 503 -> 520 MB; at 6 GB of input CPU 4950 -> 2096 s, shuffle 68.36 -> 24.68 GB, spill 0.00 -> 0.00 GB, read 9.97 -> 6.15 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 604 -> 419 MB; with hot keys, at 1 GB of input CPU 1000 -> 519 s, shuffle 8.75 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.86 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 587 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.dates import index_month, index_year, month_index
@@ -87,25 +87,36 @@ def mailing_frequency_effect(sends: DataFrame, activity: DataFrame) -> DataFrame
     """Campaigns clicked for each further campaign received in a month, comparing every person with themselves.
 
     A regression within persons, per list: each person is reduced to the sums over
-    their months, so no list's person-months meet in one task.  Standard errors allow
-    for a person's months being alike.
+    their months, and people with equal sums to one row, so no list's person-months
+    meet in one task.  Standard errors allow for a person's months being alike.
     """
     clicked = activity.where(F.col("action") == CLICK).select(F.col("email_id").alias("person"), F.col("campaign_id").alias("campaign")).distinct()
-    received = sends.where("delivered_at is not null").select("list_id", "email_id", "campaign_id", month_index("delivered_at").alias("at")).distinct()
+    # Repeats are dropped in the order and place that the join needs, so they take no shuffle or hash table of their own.
+    mail = Window.partitionBy("email_id", "campaign_id", "list_id", "at").orderBy("at")
+    received = (sends.where("delivered_at is not null").select("list_id", "email_id", "campaign_id", month_index("delivered_at").alias("at"))
+                .repartition("email_id", "campaign_id").withColumn("copy", F.row_number().over(mail)).where("copy = 1"))
     months = (received.join(clicked, (F.col("email_id") == F.col("person")) & (F.col("campaign_id") == F.col("campaign")), "left")
               .groupBy("list_id", "email_id", "at").agg(F.count(F.lit(1)).alias("r"), F.count("campaign").alias("c")))
     sums = months.groupBy("list_id", "email_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("r").alias("r"), F.sum("c").alias("c"), F.sum(F.col("r") * F.col("r")).alias("rr"),
         F.sum(F.col("r") * F.col("c")).alias("rc"))
-    people = sums.select("list_id", "n", "r", "c", ((F.col("n") * F.col("rr") - F.col("r") * F.col("r")) / F.col("n")).alias("xx"),
-                         ((F.col("n") * F.col("rc") - F.col("r") * F.col("c")) / F.col("n")).alias("xy"))
-    lists = people.groupBy("list_id").agg(
-        F.sum("n").alias("person_months"), ratio(F.sum("c"), F.sum("r")).alias("click_rate"), F.sum("xx").alias("spread"),
-        F.try_divide(F.sum("xy"), F.sum("xx")).alias("effect"), F.count_if(F.col("xx") > 0).alias("varied"))
-    errors = (people.join(lists.select(F.col("list_id").alias("list"), F.col("effect").alias("e")), F.col("list_id") == F.col("list"))
-              .groupBy("list").agg(F.sqrt(F.sum(F.pow(F.col("xy") - F.col("e") * F.col("xx"), 2))).alias("error")))
-    return lists.join(errors, lists.list_id == errors.list, "left").select(
-        "list_id", "person_months", "click_rate", "effect", F.when(F.col("varied") > 1, F.col("error") / F.col("spread")).alias("std_err"))
+    # Every sum is a key and the join below keeps NULL lists: both uses of ``alike`` are then the same plan, which runs once.
+    alike = (sums.groupBy("list_id", "n", "r", "c", "rr", "rc").agg(F.count(F.lit(1)).alias("people"))
+             .withColumn("xx", (F.col("n") * F.col("rr") - F.col("r") * F.col("r")) / F.col("n"))
+             .withColumn("xy", (F.col("n") * F.col("rc") - F.col("r") * F.col("c")) / F.col("n")))
+
+    def total(value):
+        return F.sum(F.col("people") * value)
+
+    xx, xy = F.col("xx"), F.col("xy")
+    lists = alike.groupBy(F.col("list_id").alias("list")).agg(
+        total(F.col("n")).alias("person_months"), ratio(total(F.col("c")), total(F.col("r"))).alias("click_rate"),
+        total(xx).alias("spread"), F.try_divide(total(xy), total(xx)).alias("effect"), total((xx > 0).cast("int")).alias("varied"))
+    errors = (alike.join(lists, F.col("list_id").eqNullSafe(F.col("list")))
+              .groupBy("list_id", "person_months", "click_rate", "effect", "spread", "varied")
+              .agg(F.sqrt(total(F.pow(xy - F.col("effect") * xx, 2))).alias("error")))
+    known = F.col("list_id").isNotNull() & (F.col("varied") > 1)
+    return errors.select("list_id", "person_months", "click_rate", "effect", F.when(known, F.col("error") / F.col("spread")).alias("std_err"))
 
 
 # DuckDB statements over the raw tables, one plain subquery per figure.
