@@ -7,8 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inboxlens.operators import funnel, lists
 from inboxlens.plans import jobs
 from inboxlens.session import checkpoint_root
+from inboxlens.sources import read_email_tables
 
 #: Report tables, and the figure whose sum over a table shows at a glance whether it changed.
 REPORTS = {
@@ -26,6 +28,12 @@ REPORTS = {
 SUMMARY = "summary.parquet"
 
 
+def shared_steps(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Small results that several reports build on: people per campaign and step, and the lists' rates and growth."""
+    t = read_email_tables(spark, data_dir)
+    return [funnel.unique_actors(t.activity), lists.member_rates(t.members), lists.net_by_month(t.members)]
+
+
 def run_campaign_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each report to ``out_dir/<run>/<report>.parquet``; return its rows and the total of its main figure.
 
@@ -38,16 +46,23 @@ def run_campaign_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = (out_dir or f"{checkpoint_root(spark)}/inboxlens/campaign-study").rstrip("/")
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     summary = None
-    for name, (job, figure) in REPORTS.items():
-        report = job(spark, data_dir)
-        if name == "known_campaign_reach":
-            report = report.where("clicks is not null or opens is not null")
-        path = f"{out_dir}/{run}/{name}.parquet"
-        report.write.parquet(path)
-        row = spark.read.schema(report.schema).parquet(path).agg(
-            F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum(figure), F.lit(0)).cast("bigint").alias("total"))
-        summary = row if summary is None else summary.unionByName(row)
+    # Spark recognises these steps in the reports' plans, so the first report that has one computes it for all.
+    shared = [step.persist() for step in shared_steps(spark, data_dir)]
+    try:
+        for name, (job, figure) in REPORTS.items():
+            report = job(spark, data_dir)
+            if name == "known_campaign_reach":
+                report = report.where("clicks is not null or opens is not null")
+            path = f"{out_dir}/{run}/{name}.parquet"
+            report.write.parquet(path)
+            row = spark.read.schema(report.schema).parquet(path).agg(
+                F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"),
+                F.coalesce(F.sum(figure), F.lit(0)).cast("bigint").alias("total"))
+            summary = row if summary is None else summary.unionByName(row)
+    finally:
+        for step in shared:
+            step.unpersist()
+    summary = spark.createDataFrame(summary.collect(), summary.schema)  # one row per report, read once
     summary.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{out_dir}/{SUMMARY}")
     return summary
 

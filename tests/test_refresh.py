@@ -52,6 +52,27 @@ def test_study_runs_again_with_the_same_folder(spark, tmp_path):
     assert before != after and sorted(os.listdir(before)) == sorted(os.listdir(after)) == sorted(f"{name}.parquet" for name in study.REPORTS)
 
 
+def test_study_computes_shared_steps_once(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def seen(name, job):
+        def run(*args):
+            report = job(*args)
+            plans[name] = report._jdf.queryExecution().optimizedPlan().toString()
+            return report
+        return run
+
+    for name, (job, figure) in study.REPORTS.items():
+        monkeypatch.setitem(study.REPORTS, name, (seen(name, job), figure))
+    folder = os.path.join(data_root(), "odd")
+    totals = study.run_campaign_study(spark, folder, str(tmp_path))
+    assert "parquet" not in totals._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(totals.collect(), duck_connection(folder).execute(study.CAMPAIGN_STUDY_SQL).fetchall())
+    shared = {"campaign_funnel", "known_campaign_reach", "list_member_rates", "list_net_growth", "campaign_features"}
+    assert {name for name, plan in plans.items() if "InMemoryRelation" in plan} == shared
+    assert not any("InMemoryRelation" in step._jdf.queryExecution().optimizedPlan().toString() for step in study.shared_steps(spark, folder))
+
+
 @pytest.fixture
 def people(spark, tmp_path):
     """Invented people; some rows carry only an address, in other spellings."""
